@@ -110,10 +110,16 @@ def ticket_file_intake_report(tickets: DataFrame) -> DataFrame:
     """Per delivery file: lines read, incomplete, repeated and kept, and among
     kept lines those with a bad date, a station name without a CJK character,
     or a travel month before the file's delivery month."""
-    lines = add_calendar(classify_lines(tickets))
+    return intake_report(add_calendar(classify_lines(tickets)))
+
+
+def intake_report(lines: DataFrame) -> DataFrame:
+    """The intake report from classified lines (``classify_lines`` plus
+    ``add_calendar``), so a job that already classified them reuses the pass."""
     kept = F.col("reason").isNull()
     period = file_period()
     travel_period = F.year("trip_date") * 100 + F.month("trip_date")
+    counts = ("lines", "incomplete", "repeated", "kept", "bad_dates", "bad_names", "late")
     return (
         lines.groupBy("source_file")
         .agg(
@@ -126,10 +132,7 @@ def ticket_file_intake_report(tickets: DataFrame) -> DataFrame:
             F.count_if(kept & ~names_valid()).alias("bad_names"),
             F.count_if(kept & period.isNotNull() & (travel_period < period)).alias("late"),
         )
-        .select(
-            "source_file", "province",
-            *[F.col(c).cast("bigint") for c in ("lines", "incomplete", "repeated", "kept", "bad_dates", "bad_names", "late")],
-        )
+        .select("source_file", "province", *[F.col(c).cast("bigint") for c in counts])
     )
 
 

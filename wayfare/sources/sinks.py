@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 REPORT_MAX_ROWS = 1_000_000
 
+# Station names may carry meaningful spaces; CSV writes keep strings byte for byte.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_report_csv(
     df: DataFrame, path: str, mode: str = "errorifexists", max_rows: int = REPORT_MAX_ROWS
@@ -22,13 +25,13 @@ def write_report_csv(
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     out = df.coalesce(1) if small else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).options(**_KEEP_SPACES).csv(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> str:
     """Write a table as CSV parts with a header, optionally one folder per value."""
-    writer = df.write.mode(mode).option("header", True)
+    writer = df.write.mode(mode).option("header", True).options(**_KEEP_SPACES)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
