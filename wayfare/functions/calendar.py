@@ -33,25 +33,27 @@ def packed_day(dpdate: str = "dpdate") -> Column:
     return (F.col(dpdate) % 100).cast("int")
 
 
+def _try_date(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d, or null when it does not exist (never raises)."""
+    return F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+
+
 def repaired_date(dpdate: str = "dpdate") -> Column:
     """The travel date of a packed ``yyyymmdd`` integer, or null.
 
     Years outside 1000..9999 give null. Day 0 of months 1..12 is the day
     before the first of the month; day 99 of months 0..12 is two days before
     the first of the next month; any other day gives the date if it exists.
+    The expression is kept small: the optimizer may copy it into filters
+    that it pushes below the deduplication, and it must stay cheap there.
     """
+    v = F.col(dpdate)
     y, m, d = packed_year(dpdate), packed_month(dpdate), packed_day(dpdate)
-    year_ok = y.between(1000, 9999)
-    month_ok = m.between(1, 12)
-    safe_y = F.when(year_ok, y).otherwise(F.lit(2000))
-    first = F.make_date(safe_y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
-    jan1 = F.make_date(safe_y, F.lit(1), F.lit(1))
     return (
-        F.when(~year_ok | F.col(dpdate).isNull(), F.lit(None).cast("date"))
-        .when((d == 0) & month_ok, F.date_sub(first, 1))
-        .when((d == 99) & m.between(0, 12), F.date_sub(F.add_months(jan1, m), 2))
-        .when(month_ok & (d >= 1) & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - 1))
-        .otherwise(F.lit(None).cast("date"))
+        F.when(~v.between(10_000_000, 99_999_999), F.lit(None).cast("date"))
+        .when(d == 0, F.date_sub(_try_date(y, m, F.lit(1)), 1))
+        .when(d == 99, F.when(m <= 12, F.date_sub(F.add_months(_try_date(y, F.lit(1), F.lit(1)), m), 2)))
+        .otherwise(_try_date(y, m, d))
     )
 
 
@@ -65,13 +67,17 @@ def hour_of(dptime: str = "dptime") -> Column:
     return _div(dptime, 10000)
 
 
+def has_departure(trip_date: str = "trip_date", hour: str = "hour") -> Column:
+    """True when the trip has a departure hour: a date and an hour in 0..23."""
+    return F.col(trip_date).isNotNull() & F.col(hour).between(0, 23)
+
+
 def departure_ts(trip_date: str = "trip_date", hour: str = "hour") -> Column:
     """The trip's date at ``hour``:00:00 without time zone; null when the date is
     missing or the hour is outside 0..23."""
-    d, h = F.col(trip_date), F.col(hour)
     return F.when(
-        d.isNotNull() & h.between(0, 23),
-        F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), h, F.lit(0), F.lit(0)),
+        F.col(hour).between(0, 23),
+        F.col(trip_date).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col(hour)),
     )
 
 

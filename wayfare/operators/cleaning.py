@@ -67,13 +67,15 @@ def add_calendar(trips: DataFrame) -> DataFrame:
     month and day are those of the repaired date, or the raw digits when the
     date does not exist.
     """
-    return (
-        trips.withColumn("province", province_of_file())
-        .withColumn("hour", cal.hour_of("dptime"))
-        .withColumn("trip_date", cal.repaired_date("dpdate"))
-        .withColumn("month", F.coalesce(F.month("trip_date"), cal.packed_month("dpdate")).cast("int"))
-        .withColumn("day", F.coalesce(F.dayofmonth("trip_date"), cal.packed_day("dpdate")).cast("int"))
-        .withColumn("weekday", cal.weekday("trip_date"))
+    dated = trips.withColumn("trip_date", cal.repaired_date("dpdate"))
+    return dated.withColumns(
+        {
+            "province": province_of_file(),
+            "hour": cal.hour_of("dptime"),
+            "month": F.coalesce(F.month("trip_date"), cal.packed_month("dpdate")).cast("int"),
+            "day": F.coalesce(F.dayofmonth("trip_date"), cal.packed_day("dpdate")).cast("int"),
+            "weekday": cal.weekday("trip_date"),
+        }
     )
 
 

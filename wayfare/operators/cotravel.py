@@ -32,8 +32,8 @@ DEFAULT_CHUNK = 1024
 
 def with_departure(trips: DataFrame) -> DataFrame:
     """Trips with ``departure_ts``; trips without a valid date and hour are left out."""
-    return trips.withColumn("departure_ts", cal.departure_ts("trip_date", "hour")).filter(
-        F.col("departure_ts").isNotNull()
+    return trips.filter(cal.has_departure("trip_date", "hour")).withColumn(
+        "departure_ts", cal.departure_ts("trip_date", "hour")
     )
 
 
