@@ -5,6 +5,7 @@ from wayfare.plans import reports
 
 CASES = [
     ("clean_trips", reports.CLEAN_TRIPS_RESULT_SQL),
+    ("source_row_counts", reports.SOURCE_ROW_COUNTS_SQL),
     ("quarantined_tickets", reports.QUARANTINED_TICKETS_SQL),
     ("ticket_file_intake_report", reports.TICKET_FILE_INTAKE_REPORT_SQL),
     ("null_profile", reports.NULL_PROFILE_SQL),

@@ -14,6 +14,11 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips(spark, data_dir)
 
 
+def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trip rows per delivery file; they add up to the trip table."""
+    return cleaning.source_row_counts(trips(spark, data_dir))
+
+
 def quarantined_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines cleaning rejects, with the reason."""
     return cleaning.quarantined_tickets(read_tickets(spark, data_dir))
@@ -112,6 +117,8 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_TRIPS_RESULT_SQL = CLEAN_TRIPS_SQL
 
+SOURCE_ROW_COUNTS_SQL = over_trips("SELECT source_file, count(*) AS rows FROM trips GROUP BY 1")
+
 QUARANTINED_TICKETS_SQL = """
 WITH t AS (
     SELECT *, (dpdate IS NOT NULL AND dptime IS NOT NULL AND id IS NOT NULL
