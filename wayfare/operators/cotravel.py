@@ -65,26 +65,29 @@ def _salted_pairs(members: DataFrame, key: list[str], weight: str | None, chunk:
 
     ``members`` has one row per (key, id), optionally with a weight; the
     result has one row per pair and group, with ``w`` the product of the two
-    weights (1 without weights).
+    weights (1 without weights). The group sizes are measured first; only
+    when some group exceeds ``chunk`` are groups split into bucket grids.
     """
     sizes = members.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
-    # Groups with one member pair with nobody.
-    sized = members.join(sizes.filter(F.col("_size") > 1), key)
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int")
-    tagged = sized.withColumn("_nb", nb).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
-    cells = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    w = [F.col(weight)] if weight else []
-    left = tagged.select(
-        *key, F.col("_b").alias("_bl"), cells.alias("_br"), F.col("id").alias("id1"),
-        *([w[0].alias("w1")] if weight else []),
-    )
-    right = tagged.select(
-        *key, cells.alias("_bl"), F.col("_b").alias("_br"), F.col("id").alias("id2"),
-        *([w[0].alias("w2")] if weight else []),
-    )
-    joined = left.join(right, [*key, "_bl", "_br"]).filter(F.col("id1") < F.col("id2"))
+    largest = sizes.agg(F.max("_size")).first()[0] or 0
+    w1 = [F.col(weight).alias("w1")] if weight else []
+    w2 = [F.col(weight).alias("w2")] if weight else []
+    if largest <= chunk:
+        # No group needs splitting: a plain self-join on the key.
+        left = members.select(*key, F.col("id").alias("id1"), *w1)
+        right = members.select(*key, F.col("id").alias("id2"), *w2)
+        joined = left.join(right, key)
+    else:
+        # Groups with one member pair with nobody.
+        sized = members.join(sizes.filter(F.col("_size") > 1), key)
+        nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int")
+        tagged = sized.withColumn("_nb", nb).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
+        cells = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+        left = tagged.select(*key, F.col("_b").alias("_bl"), cells.alias("_br"), F.col("id").alias("id1"), *w1)
+        right = tagged.select(*key, cells.alias("_bl"), F.col("_b").alias("_br"), F.col("id").alias("id2"), *w2)
+        joined = left.join(right, [*key, "_bl", "_br"])
     prod = (F.col("w1") * F.col("w2")) if weight else F.lit(1)
-    return joined.select("id1", "id2", prod.cast("bigint").alias("w"))
+    return joined.filter(F.col("id1") < F.col("id2")).select("id1", "id2", prod.cast("bigint").alias("w"))
 
 
 def _mirror(pairs: DataFrame) -> DataFrame:

@@ -171,28 +171,42 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.filter(F.col("hi") != F.col("lo")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return a.join(b, ["hi", "lo"], "left_anti").limit(1).count() == 0
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex: no
+    vertex has two smaller neighbours, and no vertex with a smaller neighbour
+    is itself the smaller end of an edge. One aggregation, no join."""
+    ends = e.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                F.struct(F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+            )
+        ).alias("x")
+    ).select("x.*")
+    per = ends.groupBy("v").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    bad = per.filter((F.col("up") > 1) | ((F.col("up") >= 1) & (F.col("down") >= 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest id of its
     component: (id, name, component). Raises if the rounds do not settle
-    within ``max_rounds``."""
+    within ``max_rounds``.
+
+    The loop stops as soon as the edges form stars around each component's
+    smallest vertex, which is also the fixed point of both star operations.
+    """
     e = materialize(
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
         .distinct()
     )
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(e))))
-        if _same_edges(nxt, e):
-            break
-        e = nxt
-    else:
-        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+        e = materialize(_small_star(_large_star(e)))
+        rounds += 1
     # Settled: every edge joins a vertex to its component's smallest id.
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     roots = e.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import segments as ops
 from wayfare.plans.passengers import passenger_features
-from wayfare.runtime import work_path
+from wayfare.runtime import materialize, work_path
 
 
 def standardized_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None):
     """Fit, save and apply the segmentation; returns (assigned rows, model, model path)."""
-    features = passenger_features(spark, data_dir)
+    # Fitting and assigning both read the features: compute them once.
+    features = materialize(passenger_features(spark, data_dir))
     model = ops.fit_segments(features)
     path = ops.save_model(model, posixpath.join(model_dir or work_path(spark, "passenger_segments"), "model"))
     return ops.assign_segments(model, features), model, path

@@ -29,8 +29,23 @@ def write_report_csv(
     return path
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: str, order_by: str | None = None) -> DataFrame:
+    """Range-partition rows on the folder column (and ``order_by`` within it)
+    before a partitioned write.
+
+    Each task then writes a few contiguous folders instead of one file in
+    every folder, and a folder holding a large share of the rows is split
+    across several tasks by ``order_by`` rather than landing in one.
+    """
+    keys = [partition_by] + ([order_by] if order_by else [])
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *keys)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> str:
     """Write a table as CSV parts with a header, optionally one folder per value."""
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by, "line_no" if "line_no" in df.columns else None)
     writer = df.write.mode(mode).option("header", True).options(**_KEEP_SPACES)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -40,6 +55,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: s
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> str:
     """Write an intermediate table as Parquet, the format later jobs read."""
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by, "line_no" if "line_no" in df.columns else None)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
