@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import TRIP_COLUMNS
 from wayfare.operators.ranking import global_rank, top_n
+from wayfare.runtime import materialize
 
 DEPARTURE_KEY = ("dpstation", "rcstation", "departure_ts")
 SLOT_KEY = ("dpstation", "rcstation", "hour")
@@ -106,7 +107,8 @@ def cotravel_pairs(trips: DataFrame, min_shared: int = 2, chunk: int = DEFAULT_C
     """Ordered pairs of different passengers with ``num``, the number of
     distinct departures both hold a ticket on, for num >= min_shared. Both
     orders appear with equal num."""
-    members = with_departure(trips).select(*DEPARTURE_KEY, "id").distinct()
+    # Written once: the size check, the pruning and the self-join all read it.
+    members = materialize(with_departure(trips).select(*DEPARTURE_KEY, "id").distinct())
     if min_shared > 1:
         # A passenger on fewer departures than min_shared cannot reach it.
         active = members.groupBy("id").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= min_shared)
@@ -120,8 +122,8 @@ def cotravel_pairs_as_recorded(trips: DataFrame, more_than: int = 1, chunk: int
     """Pairs counted the way the original pair list was: a slot is a route and
     hour of day regardless of date, and ``num`` counts every matched pair of
     ticket rows (two rows each give 4). Pairs with num > more_than, both orders."""
-    slots = trips.filter(F.col("hour").between(0, 23)).groupBy(*SLOT_KEY, "id").agg(
-        F.count(F.lit(1)).alias("_rows")
+    slots = materialize(
+        trips.filter(F.col("hour").between(0, 23)).groupBy(*SLOT_KEY, "id").agg(F.count(F.lit(1)).alias("_rows"))
     )
     pairs = _salted_pairs(slots, list(SLOT_KEY), "_rows", chunk)
     counted = pairs.groupBy("id1", "id2").agg(F.sum("w").cast("bigint").alias("num")).filter(
