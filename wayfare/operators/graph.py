@@ -35,6 +35,11 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def graph_edges(pairs: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Companion pairs (id1, id2, num) as edges (src, dst, num) with num >= min_shared."""
+    return pairs.filter(F.col("num") >= min_shared).withColumnsRenamed({"id1": "src", "id2": "dst"})
+
+
 def given_graph_edges(pairs: DataFrame, min_shared: int = 3) -> DataFrame:
     """A handed-over pair list (id1, id2, num) as a clean undirected edge list
     with num >= min_shared; a pair stored in one direction counts like one

@@ -114,6 +114,50 @@ def attach_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return trips.join(_station_side(st, "dp"), "dpstation").join(_station_side(st, "rc"), "rcstation")
 
 
+def filter_station_suffix(traffic: DataFrame, suffix: str = STATION_SUFFIX) -> DataFrame:
+    """Stations whose name ends with ``suffix`` (a trailing space does not end so)."""
+    return traffic.filter(F.col("station").endswith(suffix))
+
+
+def origin_route_totals(busy: DataFrame) -> DataFrame:
+    """Per origin of the given routes: routes ``dpsum`` and their trips ``dpcount``."""
+    return busy.groupBy(F.col("dpstation").alias("station")).agg(
+        F.count(F.lit(1)).alias("dpsum"), F.sum("num").cast("bigint").alias("dpcount")
+    )
+
+
+def destination_route_totals(busy: DataFrame) -> DataFrame:
+    """Per destination of the given routes: routes ``rcsum`` and their trips ``rccount``."""
+    return busy.groupBy(F.col("rcstation").alias("station")).agg(
+        F.count(F.lit(1)).alias("rcsum"), F.sum("num").cast("bigint").alias("rccount")
+    )
+
+
+def outbound_trips(trips: DataFrame, stations: DataFrame, province: str = DEFAULT_PROVINCE) -> DataFrame:
+    """Trips leaving a station of ``province``, with both end stations' attributes."""
+    return attach_stations(trips, stations).filter(F.col("dpprovince") == province)
+
+
+def inbound_trips(trips: DataFrame, stations: DataFrame, province: str = DEFAULT_PROVINCE) -> DataFrame:
+    """Trips arriving at a station of ``province``, with both end stations' attributes."""
+    return attach_stations(trips, stations).filter(F.col("rcprovince") == province)
+
+
+def union_directions(outbound: DataFrame, inbound: DataFrame) -> DataFrame:
+    """Bag union by column name; a trip inside the province appears twice."""
+    return outbound.unionByName(inbound)
+
+
+def member_trips(trips: DataFrame, members: DataFrame) -> DataFrame:
+    """Trips of the passengers listed in ``members`` (an ``id`` column)."""
+    return trips.join(members.select("id").distinct(), "id", "left_semi").select(*trips.columns)
+
+
+def component_routes(trips: DataFrame, members: DataFrame) -> DataFrame:
+    """Route counts over the trips of one component's members."""
+    return route_counts(member_trips(trips, members))
+
+
 PROVINCE_TRIP_COLUMNS = TRIP_COLUMNS + (
     "dpprovince", "dpcount", "dplat", "dplon", "rcprovince", "rccount", "rclat", "rclon",
 )
