@@ -74,7 +74,13 @@ def test_each_passenger_is_assigned_its_nearest_centre(spark, fitted):
 def test_cost_matches_recomputation(spark, fitted):
     assigned, model, _, rows = fitted
     cost = ops.cluster_cost(assigned, ops.cluster_centers(spark, model)).first()["cost"]
-    assert cost == pytest.approx(ops.kmeans_model(model).summary.trainingCost, rel=1e-6)
+    # The fit reports the cost against the centres of its last round, before
+    # their final move (at most the convergence tolerance), so allow for that.
+    assert cost == pytest.approx(ops.kmeans_model(model).summary.trainingCost, rel=1e-3)
+    z = np.array([r["z"].toArray() for r in rows])
+    centres = np.array([list(r)[1:] for r in ops.cluster_centers(spark, model).orderBy("prediction").collect()])
+    pred = np.array([r["prediction"] for r in rows])
+    assert cost == pytest.approx(float(((z - centres[pred]) ** 2).sum()), rel=1e-9)
 
 
 def test_reloaded_model_predicts_the_same(spark, sf001, fitted):
