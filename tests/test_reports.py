@@ -26,6 +26,8 @@ CASES = [
     ("trips_by_month", reports.TRIPS_BY_MONTH_SQL),
     ("trips_by_weekday", reports.TRIPS_BY_WEEKDAY_SQL),
     ("trips_by_hour", reports.TRIPS_BY_HOUR_SQL),
+    ("passengers_by_province", reports.PASSENGERS_BY_PROVINCE_SQL),
+    ("station_hourly_load", reports.STATION_HOURLY_LOAD_SQL),
 ]
 
 

@@ -56,7 +56,8 @@ def departure_codes(loads: DataFrame) -> DataFrame:
 
 def coded_trips(trips: DataFrame) -> DataFrame:
     """Trips with a departure, tagged with its departure's code."""
-    dated = with_departure(trips)
+    # Written once: the codes and the tagging both read the dated trips.
+    dated = materialize(with_departure(trips))
     codes = departure_codes(dated.groupBy(*DEPARTURE_KEY).agg(F.count(F.lit(1)).alias("num")))
     return dated.join(codes.drop("num"), list(DEPARTURE_KEY)).select(*TRIP_COLUMNS, "departure_ts", "code")
 

@@ -90,6 +90,28 @@ def station_name_validity(trips: DataFrame) -> DataFrame:
     return trips.groupBy(names_valid().alias("names_valid")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def passengers_by_province(trips: DataFrame) -> DataFrame:
+    """Exact trips and distinct passengers per delivery province.
+
+    Distinct ids are counted after a (province, id) pre-aggregation, so the
+    second aggregation only counts rows.
+    """
+    per_id = trips.groupBy("province", "id").agg(F.count(F.lit(1)).alias("_t"))
+    return per_id.groupBy("province").agg(
+        F.sum("_t").cast("bigint").alias("trips"), F.count(F.lit(1)).alias("passengers")
+    )
+
+
+def station_hourly_load(trips: DataFrame) -> DataFrame:
+    """Trips leaving each station in each hour of the day (hours 0..23), over
+    all dates: the daily departure profile of a station."""
+    return (
+        trips.filter(F.col("hour").between(0, 23))
+        .groupBy("dpstation", "hour")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+
+
 def approx_distinct_passengers(trips: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct ids, per province and overall (null province).
 

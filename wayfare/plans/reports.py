@@ -104,6 +104,14 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.trips_by_hour(trips(spark, data_dir))
 
 
+def passengers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.passengers_by_province(trips(spark, data_dir))
+
+
+def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.station_hourly_load(trips(spark, data_dir))
+
+
 def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_passengers(trips(spark, data_dir))
 
@@ -267,3 +275,11 @@ TRIPS_BY_MONTH_SQL = over_trips("SELECT month, count(*) AS trips FROM trips GROU
 TRIPS_BY_WEEKDAY_SQL = over_trips("SELECT weekday, count(*) AS trips FROM trips GROUP BY 1")
 
 TRIPS_BY_HOUR_SQL = over_trips("SELECT hour, count(*) AS trips FROM trips GROUP BY 1")
+
+PASSENGERS_BY_PROVINCE_SQL = over_trips(
+    "SELECT province, count(*) AS trips, count(DISTINCT id) AS passengers FROM trips GROUP BY 1"
+)
+
+STATION_HOURLY_LOAD_SQL = over_trips(
+    "SELECT dpstation, hour, count(*) AS trips FROM trips WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2"
+)
