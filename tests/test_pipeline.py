@@ -33,3 +33,21 @@ def test_run_writes_every_output_and_reruns_replace(spark, sf0001, scratch):
         assert os.path.isdir(os.path.join(out, name))
     again = {r["output"]: r["rows"] for r in travel_analysis_run(spark, sf0001, out).collect()}
     assert again == first
+
+
+def test_jobs_write_their_tables_when_given_a_folder(spark, sf0001, scratch):
+    from wayfare.plans import network as net
+    from wayfare.plans import segments as seg
+
+    members = net.largest_component_members(spark, sf0001, os.path.join(scratch, "members"))
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "members")).count() == members.count()
+    edges = net.given_graph_edges(spark, sf0001, out_dir=os.path.join(scratch, "given"))
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "given", "edges")).count() == edges.count()
+    assert os.path.isdir(os.path.join(scratch, "given", "vertices"))
+    table = seg.passenger_segments(spark, sf0001, os.path.join(scratch, "seg"))
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "seg", "segments")).count() == table.count()
+    assert os.path.isdir(os.path.join(scratch, "seg", "model"))
+    seg.standardized_features(spark, sf0001, os.path.join(scratch, "std"))
+    dropped = spark.read.option("header", True).csv(os.path.join(scratch, "std", "dropped_rows")).first()
+    assert int(dropped["dropped_rows"]) >= 0
+    assert os.path.isdir(os.path.join(scratch, "std", "scaler"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TRIP_COLUMNS
 from wayfare.plans.cotravel import pairs_sql
 from wayfare.plans.inputs import over_trips, trips
+from wayfare.sources.sinks import write_csv
 from wayfare.sources.tables import read_companion_edges
 
 
@@ -68,8 +71,13 @@ def top_components(spark: SparkSession, data_dir: str, n: int | None = 20) -> Da
     return graph.top_components(cotravel_components(spark, data_dir), n)
 
 
-def largest_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.largest_component_members(cotravel_components(spark, data_dir))
+def largest_component_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members of the largest co-travel component; with ``out_dir``, also
+    written there as a CSV member list with a header."""
+    members = graph.largest_component_members(cotravel_components(spark, data_dir))
+    if out_dir:
+        write_csv(members, out_dir)
+    return members
 
 
 def largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +96,16 @@ def largest_component_passengers(spark: SparkSession, data_dir: str) -> DataFram
     return passengers.first_record_passengers(t.join(members.select("id"), "id", "left_semi"))
 
 
-def given_graph_edges(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    return graph.given_graph_edges(read_companion_edges(spark, data_dir), min_shared)
+def given_graph_edges(
+    spark: SparkSession, data_dir: str, min_shared: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """The handed-over pair list as a clean edge list; with ``out_dir``, the
+    edges and the vertices are written there as CSVs with headers."""
+    edges = graph.given_graph_edges(read_companion_edges(spark, data_dir), min_shared)
+    if out_dir:
+        write_csv(edges, posixpath.join(out_dir, "edges"))
+        write_csv(graph.graph_vertices(edges), posixpath.join(out_dir, "vertices"))
+    return edges
 
 
 def given_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators import segments as ops
 from wayfare.plans.passengers import passenger_features
 from wayfare.runtime import materialize, work_path
+from wayfare.sources.sinks import write_csv, write_report_csv
 
 
 def standardized_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Z-scores of the passenger features; the fitted scaler is saved."""
-    z, scaler = ops.standardized_features(passenger_features(spark, data_dir))
-    ops.save_model(scaler, posixpath.join(model_dir or work_path(spark, "standardized_features"), "scaler"))
+    """Z-scores of the passenger features. The fitted scaler (means and
+    deviations) is saved under ``model_dir``, with a one-row table
+    ``dropped_rows`` counting passengers left out for a null feature."""
+    folder = model_dir or work_path(spark, "standardized_features")
+    features = materialize(passenger_features(spark, data_dir))
+    z, scaler = ops.standardized_features(features)
+    ops.save_model(scaler, posixpath.join(folder, "scaler"))
+    dropped = spark.createDataFrame([(ops.null_feature_rows(features),)], "dropped_rows bigint")
+    write_report_csv(dropped, posixpath.join(folder, "dropped_rows"), mode="overwrite")
     return z
 
 
@@ -32,9 +39,14 @@ def fitted_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
     return ops.assign_segments(model, features), model, path
 
 
-def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned, _, _ = fitted_segments(spark, data_dir)
-    return ops.segment_table(assigned)
+def passenger_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the segmentation; with ``out_dir``, the model is saved
+    there and the segment table written as CSV with a header."""
+    assigned, _, _ = fitted_segments(spark, data_dir, out_dir)
+    table = ops.segment_table(assigned)
+    if out_dir:
+        write_csv(table, posixpath.join(out_dir, "segments"))
+    return table
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
