@@ -69,3 +69,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+# Session settings the jobs are designed around on a large cluster. Adaptive
+# execution splits a join partition that a hot key (a hub station, a frequent
+# rider, the centre of a giant component) makes much larger than the others,
+# and coalesces small shuffle partitions after selective filters.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_recommended_settings(spark: SparkSession, overwrite: bool = False) -> dict[str, str]:
+    """Apply ``RECOMMENDED_SETTINGS`` to the session, leaving settings the
+    session already has unless ``overwrite``; returns what was set."""
+    applied = {}
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if overwrite or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
