@@ -110,3 +110,12 @@ def test_split_departures_give_the_same_pairs(spark, tickets):
     split_r = sorted(tuple(r) for r in cotravel.cotravel_pairs_as_recorded(trips, chunk=2).collect())
     assert whole_r == split_r
     assert all((b, a, n) in set(whole) for a, b, n in whole)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1, max_size=60))
+def test_components_with_salted_hot_vertices_agree_with_union_find(spark, pairs):
+    # A hub linked to everyone plus random edges: with hot_rows=2 the hub is split.
+    rows = [(0, v, 1) for v in range(1, 15)] + [(a, b, 1) for a, b in pairs]
+    got = _labels(graph.connected_components(_edges(spark, rows), hot_rows=2))
+    assert got == _union_find([(r[0], r[1]) for r in rows])

@@ -64,3 +64,26 @@ def test_generic_csv_readers(spark, scratch):
     strings = read_csv_strings(spark, path)
     assert dict(strings.dtypes)["count"] == "string"
     assert combine_sources(strings, strings).count() == 4
+
+
+def test_salted_lookup_join_matches_plain_join(spark):
+    from wayfare.operators.joins import salted_lookup_join
+
+    big = spark.createDataFrame([(k, i) for k in (1, 1, 1, 1, 1, 2, 3) for i in range(3)], "k bigint, i bigint")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k bigint, v string")
+    for how in ("inner", "left", "left_semi"):
+        plain = sorted(tuple(r) for r in big.join(small, ["k"], how).collect())
+        salted = sorted(tuple(r) for r in salted_lookup_join(big, small, ["k"], how, hot_rows=2).collect())
+        assert salted == plain, how
+
+
+def test_coded_trips_with_split_hot_departures(spark, sf0001):
+    from wayfare.operators import cotravel as co
+    from wayfare.plans.inputs import trips
+
+    t = trips(spark, sf0001)
+    plain = co.coded_trips(t)
+    split = co.coded_trips(t, hot_rows=2)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    pairs = sorted(map(tuple, co.cotravel_pairs(t, 2).collect()))
+    assert pairs == sorted(map(tuple, co.cotravel_pairs(t, 2, hot_rows=2).collect()))

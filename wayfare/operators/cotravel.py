@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import TRIP_COLUMNS
+from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import global_rank, top_n
 from wayfare.runtime import materialize
 
@@ -54,12 +55,14 @@ def departure_codes(loads: DataFrame) -> DataFrame:
     return ranked.select(*DEPARTURE_KEY, "num", (F.col("_rank") - 1).cast("bigint").alias("code"))
 
 
-def coded_trips(trips: DataFrame) -> DataFrame:
+def coded_trips(trips: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Trips with a departure, tagged with its departure's code."""
     # Written once: the codes and the tagging both read the dated trips.
     dated = materialize(with_departure(trips))
     codes = departure_codes(dated.groupBy(*DEPARTURE_KEY).agg(F.count(F.lit(1)).alias("num")))
-    return dated.join(codes.drop("num"), list(DEPARTURE_KEY)).select(*TRIP_COLUMNS, "departure_ts", "code")
+    # A hub departure holds many trips and one code row: a salted lookup.
+    tagged = salted_lookup_join(dated, codes.drop("num"), list(DEPARTURE_KEY), "inner", hot_rows)
+    return tagged.select(*TRIP_COLUMNS, "departure_ts", "code")
 
 
 def _salted_pairs(members: DataFrame, key: list[str], weight: str | None, chunk: int) -> DataFrame:
@@ -104,7 +107,9 @@ def _mirror(pairs: DataFrame) -> DataFrame:
     ).select("p.id1", "p.id2", "num")
 
 
-def cotravel_pairs(trips: DataFrame, min_shared: int = 2, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def cotravel_pairs(
+    trips: DataFrame, min_shared: int = 2, chunk: int = DEFAULT_CHUNK, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Ordered pairs of different passengers with ``num``, the number of
     distinct departures both hold a ticket on, for num >= min_shared. Both
     orders appear with equal num."""
@@ -113,7 +118,8 @@ def cotravel_pairs(trips: DataFrame, min_shared: int = 2, chunk: int = DEFAULT_C
     if min_shared > 1:
         # A passenger on fewer departures than min_shared cannot reach it.
         active = members.groupBy("id").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= min_shared)
-        members = members.join(active.select("id"), "id", "left_semi")
+        # A frequent rider holds many departures: the semi-join is salted.
+        members = salted_lookup_join(members, active.select("id"), ["id"], "left_semi", hot_rows)
     pairs = _salted_pairs(members, list(DEPARTURE_KEY), None, chunk)
     counted = pairs.groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("num")).filter(F.col("num") >= min_shared)
     return _mirror(counted)

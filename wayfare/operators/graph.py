@@ -9,9 +9,9 @@ which need O(log^2 n) rounds where label propagation needs as many as the
 graph's diameter. Each round is two aggregations and two joins keyed by a
 vertex, and its edge set is checkpointed to the shared checkpoint folder, so
 lineage stays one round deep and a lost executor costs at most one round.
-A giant component ends as a star around its smallest id; the joins on that
-hot vertex are split by adaptive skew-join handling, and the per-vertex
-minima are partial aggregations.
+A giant component ends as a star around its smallest id; the joins keyed by
+that hot vertex are salted (``salted_lookup_join``), and the per-vertex minima
+are partial aggregations.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import top_n
 from wayfare.runtime import materialize
 
@@ -153,18 +154,19 @@ def degree_histogram_summary(hist: DataFrame) -> DataFrame:
 # Connected components
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, hot_rows: int) -> DataFrame:
     """Link every larger neighbour of u to the smallest vertex of u's
     neighbourhood. Edges are (hi, lo) with hi > lo."""
-    mins = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-    j = e.join(mins, e["lo"] == mins["node"], "left")
+    mins = e.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
+    # A giant component's centre is the lo of very many edges: split it.
+    j = salted_lookup_join(e, mins, ["lo"], "left", hot_rows)
     return j.select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hot_rows: int) -> DataFrame:
     """Link u and each of its smaller neighbours to the smallest of them."""
     mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    j = e.join(mins, "hi")
+    j = salted_lookup_join(e, mins, ["hi"], "inner", hot_rows)
     out = j.select(
         F.explode(
             F.array(
@@ -193,7 +195,9 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest id of its
     component: (id, name, component). Raises if the rounds do not settle
     within ``max_rounds``.
@@ -210,7 +214,7 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     while not _is_star_forest(e):
         if rounds == max_rounds:
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-        e = materialize(_small_star(_large_star(e)))
+        e = materialize(_small_star(_large_star(e, hot_rows), hot_rows))
         rounds += 1
     # Settled: every edge joins a vertex to its component's smallest id.
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.names import STATION_SUFFIX
 from wayfare.operators.cleaning import TRIP_COLUMNS
-from wayfare.operators.joins import maybe_broadcast
+from wayfare.operators.joins import HOT_KEY_ROWS, maybe_broadcast, salted_lookup_join
 from wayfare.operators.ranking import top_n
 
 DEFAULT_PROVINCE = "云南省"
@@ -148,9 +148,12 @@ def union_directions(outbound: DataFrame, inbound: DataFrame) -> DataFrame:
     return outbound.unionByName(inbound)
 
 
-def member_trips(trips: DataFrame, members: DataFrame) -> DataFrame:
-    """Trips of the passengers listed in ``members`` (an ``id`` column)."""
-    return trips.join(members.select("id").distinct(), "id", "left_semi").select(*trips.columns)
+def member_trips(trips: DataFrame, members: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Trips of the passengers listed in ``members`` (an ``id`` column); a
+    frequent rider's many trips are spread by a salted semi-join."""
+    return salted_lookup_join(trips, members.select("id").distinct(), ["id"], "left_semi", hot_rows).select(
+        *trips.columns
+    )
 
 
 def component_routes(trips: DataFrame, members: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def largest_component_members(spark: SparkSession, data_dir: str, out_dir: str |
 def largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trips(spark, data_dir)
     members = graph.largest_component_members(graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(t, 3))))
-    return t.join(members.select("id"), "id", "left_semi").select(*TRIP_COLUMNS)
+    return routes.member_trips(t, members).select(*TRIP_COLUMNS)
 
 
 def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_component_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trips(spark, data_dir)
     members = graph.largest_component_members(graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(t, 3))))
-    return passengers.first_record_passengers(t.join(members.select("id"), "id", "left_semi"))
+    return passengers.first_record_passengers(routes.member_trips(t, members))
 
 
 def given_graph_edges(
@@ -130,8 +130,7 @@ def given_component_size_distribution(spark: SparkSession, data_dir: str) -> Dat
 
 def given_largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     members = graph.largest_component_members(given_graph_components(spark, data_dir))
-    member_trips = trips(spark, data_dir).join(members.select("id"), "id", "left_semi")
-    return routes.route_counts(member_trips)
+    return routes.component_routes(trips(spark, data_dir), members)
 
 
 # ---------------------------------------------------------------------------

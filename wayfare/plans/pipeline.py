@@ -105,7 +105,7 @@ def travel_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
     components = run.stage(graph.connected_components(graph.undirected_edges(edges)), "components")
     run.csv("cotravel_components", components)
     members = graph.largest_component_members(components)
-    run.csv("largest_component_trips", trips.join(members.select("id"), "id", "left_semi").select(*TRIP_COLUMNS))
+    run.csv("largest_component_trips", routes.member_trips(trips, members).select(*TRIP_COLUMNS))
 
     manifest = [(name, int(run.rows[name])) for name in RUN_OUTPUTS]
     return spark.createDataFrame(manifest, "output string, rows bigint")
