@@ -214,7 +214,8 @@ def connected_components(
     while not _is_star_forest(e):
         if rounds == max_rounds:
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-        e = materialize(_small_star(_large_star(e, hot_rows), hot_rows))
+        # Both half-rounds are written: each one's hot-key check and join read it.
+        e = materialize(_small_star(materialize(_large_star(e, hot_rows)), hot_rows))
         rounds += 1
     # Settled: every edge joins a vertex to its component's smallest id.
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

@@ -45,7 +45,9 @@ def salted_lookup_join(
     """
     counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
     hot = counts.select(*on, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_s"))
-    if hot.limit(1).count() == 0 or not fits_broadcast(hot, MAX_HOT_KEYS):
+    # One bounded count decides: no hot key, or too many to list, is the plain join.
+    n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
+    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
         return big.join(small, on, how)
     hot_b = F.broadcast(hot)
     spread = F.xxhash64(*[F.col(c) for c in big.columns])
