@@ -5,6 +5,7 @@ from wayfare.operators import segments as ops
 from wayfare.plans import passengers as pplans
 from wayfare.plans import segments as plans
 
+# Passenger rows below are made up for the tests.
 FEATURE_SCHEMA = "id bigint, age int, sex string, freq double, maxd int, mind int, wpercent double, mnum bigint"
 
 

@@ -6,6 +6,7 @@ from wayfare.sources.delivery import read_ticket_files
 from wayfare.sources.sinks import write_csv
 from wayfare.sources.tables import read_tickets
 
+# Made-up ticket lines for the test; no real passenger or station.
 LINES_A = [
     "20200105,83000,1,11,甲站,12,乙站,3,男,30",
     "20200105,83000,1,11,甲站,12,乙站,4,男,30",
