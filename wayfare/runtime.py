@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reliable checkpoints and the job's intermediate tables live there, so a
     lost executor never takes state with it. The setting is read from the
-    session; a missing setting is an error rather than a silent fallback to a
-    machine-local folder.
+    session. On a cluster a missing setting is an error; a session in local
+    mode, which has no other machine, gets a temporary folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="wayfare-work-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
