@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.inputs import read_text_table, stored
+from wayfare.llm.inputs import identified, read_text_table, stored, with_own_ids
 from wayfare.llm.words import Words, hashed_words, rolling_hashes, rolling_minimum, segment_hashes, text_chunks
 from wayfare.operators.joins import salted_lookup_join
 
@@ -141,9 +141,7 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS)
     themselves. Rows that repeat a doc_id are one document in this respect. An
     empty table gives an empty result.
     """
-    # Rows are told apart by doc_id and a hash of the text; a null id is larger than all others.
-    last = F.lit(2**63 - 1)
-    texts = documents.select(F.coalesce("doc_id", last).alias("doc_id"), "text", F.xxhash64("text").alias("version"))
+    texts = identified(documents)
     row = "doc_id bigint, version bigint, label bigint, path bigint, start bigint"
     paths = stored(texts.mapInArrow(_paths(window), f"{row}, windows bigint"), "paths")
     labels = paths.groupBy("label").agg(
@@ -166,10 +164,9 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS)
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("start", "windows")).alias("spots"))
     )
-    return (
+    return with_own_ids(
         texts.join(spots, ["doc_id", "version"], "left")
         .mapInArrow(_cleaned(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
-        .withColumn("doc_id", F.nullif("doc_id", last))
     )
 
 
