@@ -32,7 +32,7 @@ def cast_trip_types(df: DataFrame) -> DataFrame:
     casts = {}
     for c in INT_MEASURES:
         if c in df.columns:
-            casts[c] = F.col(c).try_cast("double").cast("long").try_cast("int")
+            casts[c] = F.col(c).try_cast("double").try_cast("long").try_cast("int")
     for c in DOUBLE_MEASURES:
         if c in df.columns:
             casts[c] = F.col(c).try_cast("double")

@@ -22,7 +22,7 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 # Rows of one key that one join task should handle before the key is split.
 HOT_KEY_ROWS = 1_000_000
-# Hot keys that may be listed and broadcast; beyond this the plain join runs.
+# Hot keys that may be listed and broadcast; with more, only the hottest are split.
 MAX_HOT_KEYS = 100_000
 
 
@@ -45,10 +45,13 @@ def salted_lookup_join(
     """
     counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
     hot = counts.select(*on, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_s"))
-    # One bounded count decides: no hot key, or too many to list, is the plain join.
     n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+    if n_hot == 0:
         return big.join(small, on, how)
+    if n_hot > MAX_HOT_KEYS:
+        # At most MAX_HOT_KEYS keys can have more than this share of all rows.
+        share = -(-big.count() // MAX_HOT_KEYS)
+        return salted_lookup_join(big, small, on, how, max(hot_rows + 1, share))
     hot_b = F.broadcast(hot)
     spread = F.xxhash64(*[F.col(c) for c in big.columns])
     big_t = big.join(hot_b, on, "left").withColumn(

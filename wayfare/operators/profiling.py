@@ -135,7 +135,7 @@ def approx_age_quantiles(
     tighter than ``rank_error`` requires.
     """
     accuracy = max(100, int(round(10 / rank_error)))
-    valid = filter_valid_age(trips)
+    valid = filter_valid_age(trips, lo, hi)
     q = valid.agg(F.percentile_approx("age", list(qs), accuracy).alias("a"))
     qarr = F.array(*[F.lit(float(x)) for x in qs])
     rows = F.transform(qarr, lambda x, i: F.struct(x.alias("q"), F.col("a")[i].cast("int").alias("age")))

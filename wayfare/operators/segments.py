@@ -48,7 +48,7 @@ def model_input(features: DataFrame, partitions: int | None = None) -> DataFrame
         "id", *[c for c in features.columns if c not in FEATURES and c != "id"],
         *[F.col(c).cast("double").alias(c) for c in FEATURES],
     )
-    return typed.repartitionByRange(parts, "id").sortWithinPartitions("id")
+    return typed.repartition(parts, "id").sortWithinPartitions("id")
 
 
 def _stages(k: int | None, seed: int) -> list:

@@ -68,6 +68,18 @@ def province_trips(spark: SparkSession, data_dir: str, province: str = routes.DE
     return routes.province_trips(trips(spark, data_dir), read_stations(spark, data_dir), province)
 
 
+def outbound_trips(spark: SparkSession, data_dir: str, province: str = routes.DEFAULT_PROVINCE) -> DataFrame:
+    """Trips that leave ``province``, with the attributes of both end stations."""
+    found = routes.outbound_trips(trips(spark, data_dir), read_stations(spark, data_dir), province)
+    return found.select(*routes.PROVINCE_TRIP_COLUMNS)
+
+
+def inbound_trips(spark: SparkSession, data_dir: str, province: str = routes.DEFAULT_PROVINCE) -> DataFrame:
+    """Trips that arrive in ``province``, with the attributes of both end stations."""
+    found = routes.inbound_trips(trips(spark, data_dir), read_stations(spark, data_dir), province)
+    return found.select(*routes.PROVINCE_TRIP_COLUMNS)
+
+
 def trips_by_sex_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.trips_by_sex_province(province_trips(spark, data_dir))
 
