@@ -98,7 +98,8 @@ def toxicity(documents: DataFrame, labels: DataFrame, categories: dict[str, Colu
     # Thinned by hash before the exact choice, so that only about max_labelled texts are sorted.
     share = min(1.0, 1.2 * max_labelled / max(1, known.count()))
     chosen = known.filter(F.pmod(order, F.lit(1_000_000)) < int(1_000_000 * share)).orderBy(order).limit(max_labelled)
-    labelled = stored(with_terms(texts.filter("text is not null").join(chosen, "doc_id")).drop("text"), "labelled")
+    # At most max_labelled ids, so they can be sent to every task.
+    labelled = stored(with_terms(texts.filter("text is not null").join(F.broadcast(chosen), "doc_id")).drop("text"), "labelled")
     if labelled.filter(F.greatest(*categories) == 1).limit(1).count() == 0:
         return texts.select("doc_id", *(F.lit(0.0).alias(f"p_{c}") for c in categories), F.lit(False).alias("toxic"))
     chain = ToxicityChain(labelled, list(categories))
