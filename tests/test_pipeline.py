@@ -20,6 +20,7 @@ EXPECTED = {
     "cotravel_pairs": cotravel.cotravel_pairs,
     "cotravel_edges": cotravel.cotravel_edges,
     "cotravel_components": network.cotravel_components,
+    "largest_component_members": network.largest_component_members,
     "largest_component_trips": network.largest_component_trips,
 }
 
@@ -51,3 +52,15 @@ def test_jobs_write_their_tables_when_given_a_folder(spark, sf0001, scratch):
     dropped = spark.read.option("header", True).csv(os.path.join(scratch, "std", "dropped_rows")).first()
     assert int(dropped["dropped_rows"]) >= 0
     assert os.path.isdir(os.path.join(scratch, "std", "scaler"))
+
+
+def test_run_starts_from_delivered_csv_files(spark, sf0001, scratch):
+    tickets = spark.read.parquet(os.path.join(sf0001, "tickets.parquet")).orderBy("source_file", "line_no").toPandas()
+    inbox = os.path.join(scratch, "delivered")
+    os.mkdir(inbox)
+    for name, rows in tickets.groupby("source_file"):
+        rows = rows.drop(columns=["source_file", "line_no"]).astype({c: "Int64" for c in ("dpdate", "dptime", "id", "age")})
+        rows.to_csv(os.path.join(inbox, name), header=False, index=False)
+    found = {r["output"]: r["rows"] for r in travel_analysis_run(spark, sf0001, os.path.join(scratch, "run"), inbox).collect()}
+    for name in ("clean_trips", "route_counts", "cotravel_components"):
+        assert found[name] == EXPECTED[name](spark, sf0001).count(), name

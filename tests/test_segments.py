@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -98,3 +100,20 @@ def test_elbow_costs_are_bounded(spark, sf0001):
     costs = ops.kmeans_elbow(feats, ks=(2, 3, 4)).collect()
     assert [r["k"] for r in costs] == [2, 3, 4]
     assert all(0 <= r["cost"] <= total + 1e-6 for r in costs)
+
+
+def test_separately_called_jobs_describe_the_same_segments(spark, sf001):
+    segments = plans.passenger_segments(spark, sf001).collect()
+    sizes = Counter(r["prediction"] for r in segments)
+    assert {r["prediction"]: r["passengers"] for r in plans.cluster_sizes(spark, sf001).collect()} == sizes
+    profiles = plans.segment_profiles(spark, sf001).collect()
+    assert {r["prediction"]: r["passengers"] for r in profiles} == sizes
+    scored = {r["id"]: r["prediction"] for r in plans.score_passengers_with_saved_model(spark, sf001).collect()}
+    assert scored == {r["id"]: r["prediction"] for r in segments}
+
+
+def test_jobs_use_a_given_model(spark, sf001, fitted):
+    assigned, model, path, _ = fitted
+    assert plans.cluster_centers(spark, sf001, path).collect() == ops.cluster_centers(spark, model).collect()
+    cost = plans.cluster_cost(spark, sf001, path).first()["cost"]
+    assert cost == pytest.approx(ops.cluster_cost(assigned, ops.cluster_centers(spark, model)).first()["cost"])

@@ -90,7 +90,10 @@ def classify_lines(tickets: DataFrame) -> DataFrame:
     ``'incomplete'`` or ``'repeated'``. One pass serves both the trips and
     the rejected lines."""
     complete = is_complete()
-    w = Window.partitionBy("source_file", *TRIP_KEY, complete).orderBy("line_no")
+    # Incomplete lines never repeat each other, so each is a group of its own:
+    # a file may have very many without date, time and id.
+    alone = F.when(~complete, F.col("line_no"))
+    w = Window.partitionBy("source_file", *TRIP_KEY, alone).orderBy("line_no")
     rn = F.row_number().over(w)
     return tickets.withColumn(
         "reason",

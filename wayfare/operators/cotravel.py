@@ -65,7 +65,9 @@ def coded_trips(trips: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     return tagged.select(*TRIP_COLUMNS, "departure_ts", "code")
 
 
-def _salted_pairs(members: DataFrame, key: list[str], weight: str | None, chunk: int) -> DataFrame:
+def _salted_pairs(
+    members: DataFrame, key: list[str], weight: str | None, chunk: int, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Unordered pairs (id1 < id2) of members sharing a group of ``key``.
 
     ``members`` has one row per (key, id), optionally with a weight; the
@@ -84,7 +86,7 @@ def _salted_pairs(members: DataFrame, key: list[str], weight: str | None, chunk:
         joined = left.join(right, key)
     else:
         # Groups with one member pair with nobody.
-        sized = members.join(sizes.filter(F.col("_size") > 1), key)
+        sized = salted_lookup_join(members, sizes.filter(F.col("_size") > 1), key, "inner", hot_rows)
         nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int")
         tagged = sized.withColumn("_nb", nb).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
         cells = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
@@ -120,7 +122,7 @@ def cotravel_pairs(
         active = members.groupBy("id").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= min_shared)
         # A frequent rider holds many departures: the semi-join is salted.
         members = salted_lookup_join(members, active.select("id"), ["id"], "left_semi", hot_rows)
-    pairs = _salted_pairs(members, list(DEPARTURE_KEY), None, chunk)
+    pairs = _salted_pairs(members, list(DEPARTURE_KEY), None, chunk, hot_rows)
     counted = pairs.groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("num")).filter(F.col("num") >= min_shared)
     return _mirror(counted)
 

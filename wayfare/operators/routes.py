@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.names import STATION_SUFFIX
 from wayfare.operators.cleaning import TRIP_COLUMNS
-from wayfare.operators.joins import HOT_KEY_ROWS, maybe_broadcast, salted_lookup_join
+from wayfare.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, fits_broadcast, salted_lookup_join
 from wayfare.operators.ranking import top_n
 
 DEFAULT_PROVINCE = "云南省"
@@ -105,13 +105,26 @@ def _station_side(stations: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def attach_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def _join_both_ends(
+    trips: DataFrame, dp: DataFrame, rc: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Trips joined to their departure and their arrival station. A list too
+    long to broadcast is shuffled, with the trips of a hub spread over tasks."""
+    if fits_broadcast(dp, max_rows):
+        return trips.join(F.broadcast(dp), "dpstation").join(F.broadcast(rc), "rcstation")
+    left = salted_lookup_join(trips, dp, ["dpstation"], "inner", hot_rows)
+    return salted_lookup_join(left, rc, ["rcstation"], "inner", hot_rows)
+
+
+def attach_stations(trips: DataFrame, stations: DataFrame, **limits: int) -> DataFrame:
     """Trips with province, volume and coordinates of both end stations.
 
     Trips whose station names are not in the list drop out (inner joins).
+    ``limits`` (max_rows, hot_rows) say when the list is no longer broadcast
+    and when a station's trips are spread.
     """
-    st = maybe_broadcast(distinct_stations(stations))
-    return trips.join(_station_side(st, "dp"), "dpstation").join(_station_side(st, "rc"), "rcstation")
+    st = distinct_stations(stations)
+    return _join_both_ends(trips, _station_side(st, "dp"), _station_side(st, "rc"), **limits)
 
 
 def filter_station_suffix(traffic: DataFrame, suffix: str = STATION_SUFFIX) -> DataFrame:
@@ -203,10 +216,12 @@ def trips_by_sex_province(province_extract: DataFrame) -> DataFrame:
 
 def province_flows(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips and distinct passengers per ordered (dpprovince, rcprovince)."""
-    st = maybe_broadcast(distinct_stations(stations).select("station", "province"))
-    flows = trips.select("id", "dpstation", "rcstation").join(
-        st.withColumnsRenamed({"station": "dpstation", "province": "dpprovince"}), "dpstation"
-    ).join(st.withColumnsRenamed({"station": "rcstation", "province": "rcprovince"}), "rcstation")
+    st = distinct_stations(stations).select("station", "province")
+    flows = _join_both_ends(
+        trips.select("id", "dpstation", "rcstation"),
+        st.withColumnsRenamed({"station": "dpstation", "province": "dpprovince"}),
+        st.withColumnsRenamed({"station": "rcstation", "province": "rcprovince"}),
+    )
     # Distinct passengers per pair: pre-aggregate to (pair, id) so the count
     # distinct is a plain count over a much smaller input.
     per_id = flows.groupBy("dpprovince", "rcprovince", "id").agg(F.count(F.lit(1)).alias("t"))

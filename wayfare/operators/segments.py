@@ -7,7 +7,7 @@ pipeline is saved and reloaded as one artifact, so scoring new passengers
 never refits.
 
 k-means depends on the order and partitioning of its input. Inputs are
-range-partitioned and sorted by id before fitting, so a given table and
+partitioned by a hash of the id and sorted before fitting, so a given table and
 configuration always give the same model.
 """
 

@@ -10,11 +10,13 @@ from wayfare.operators import cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TRIP_COLUMNS
 from wayfare.plans.cotravel import pairs_sql
 from wayfare.plans.inputs import over_trips, trips
+from wayfare.runtime import work_path, written
 from wayfare.sources.sinks import write_csv
 from wayfare.sources.tables import read_companion_edges
 
 
 def _cotravel_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The co-travel graph; write it before reading it twice."""
     return graph.undirected_edges(cotravel.cotravel_edges(trips(spark, data_dir), 3))
 
 
@@ -39,7 +41,7 @@ def graph_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.degree_histogram(vertex_degrees(spark, data_dir))
+    return graph.degree_histogram(written(vertex_degrees(spark, data_dir), "degrees"))
 
 
 def degree_histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def component_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    und = _cotravel_undirected(spark, data_dir)
+    und = written(_cotravel_undirected(spark, data_dir), "cotravel_graph")
     return graph.component_stats(graph.connected_components(und), und)
 
 
@@ -72,18 +74,22 @@ def top_components(spark: SparkSession, data_dir: str, n: int | None = 20) -> Da
 
 
 def largest_component_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Members of the largest co-travel component; with ``out_dir``, also
-    written there as a CSV member list with a header."""
+    """Members of the largest co-travel component, also written to ``out_dir``
+    (by default in the shared work folder) as a CSV list with a header."""
     members = graph.largest_component_members(cotravel_components(spark, data_dir))
-    if out_dir:
-        write_csv(members, out_dir)
+    write_csv(members, out_dir or work_path(spark, "largest_component_members"))
     return members
 
 
+def _largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Both the graph and the result read the trips: clean them once.
+    cleaned = written(trips(spark, data_dir), "trips")
+    edges = graph.undirected_edges(cotravel.cotravel_edges(cleaned, 3))
+    return routes.member_trips(cleaned, graph.largest_component_members(graph.connected_components(edges)))
+
+
 def largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = trips(spark, data_dir)
-    members = graph.largest_component_members(graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(t, 3))))
-    return routes.member_trips(t, members).select(*TRIP_COLUMNS)
+    return _largest_component_trips(spark, data_dir).select(*TRIP_COLUMNS)
 
 
 def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,35 +97,38 @@ def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_component_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = trips(spark, data_dir)
-    members = graph.largest_component_members(graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(t, 3))))
-    return passengers.first_record_passengers(routes.member_trips(t, members))
+    return passengers.first_record_passengers(_largest_component_trips(spark, data_dir))
 
 
 def given_graph_edges(
     spark: SparkSession, data_dir: str, min_shared: int = 3, out_dir: str | None = None
 ) -> DataFrame:
-    """The handed-over pair list as a clean edge list; with ``out_dir``, the
-    edges and the vertices are written there as CSVs with headers."""
-    edges = graph.given_graph_edges(read_companion_edges(spark, data_dir), min_shared)
-    if out_dir:
-        write_csv(edges, posixpath.join(out_dir, "edges"))
-        write_csv(graph.graph_vertices(edges), posixpath.join(out_dir, "vertices"))
+    """The handed-over pair list as a clean edge list. Edges and vertices are
+    also written under ``out_dir`` (by default in the shared work folder) as
+    CSVs with headers."""
+    out_dir = out_dir or work_path(spark, "given_graph")
+    edges = _given_edges(spark, data_dir, min_shared)
+    write_csv(edges, posixpath.join(out_dir, "edges"))
+    write_csv(graph.graph_vertices(edges), posixpath.join(out_dir, "vertices"))
     return edges
 
 
+def _given_edges(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+    return graph.given_graph_edges(read_companion_edges(spark, data_dir), min_shared)
+
+
 def given_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.connected_components(given_graph_edges(spark, data_dir))
+    return graph.connected_components(_given_edges(spark, data_dir))
 
 
 def given_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.vertex_degrees(given_graph_edges(spark, data_dir))
+    return graph.vertex_degrees(_given_edges(spark, data_dir))
 
 
 def given_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, m, average degree, density and component count in one aggregation
     over the labelled vertices and their degrees."""
-    edges = given_graph_edges(spark, data_dir)
+    edges = _given_edges(spark, data_dir)
     labelled = graph.connected_components(edges).join(graph.vertex_degrees(edges), "id")
     return graph.summary_with_components(labelled)
 
@@ -130,7 +139,7 @@ def given_component_size_distribution(spark: SparkSession, data_dir: str) -> Dat
 
 def given_largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     members = graph.largest_component_members(given_graph_components(spark, data_dir))
-    return routes.component_routes(trips(spark, data_dir), members)
+    return routes.component_routes(written(trips(spark, data_dir), "trips"), members)
 
 
 # ---------------------------------------------------------------------------

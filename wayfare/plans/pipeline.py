@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import cleaning, cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TICKET_COLUMNS, TRIP_COLUMNS
 from wayfare.runtime import work_path
 from wayfare.sources.sinks import write_csv, write_report_csv, write_table
+from wayfare.sources.delivery import read_ticket_files
 from wayfare.sources.tables import read_stations, read_tickets
 
 RUN_OUTPUTS = (
@@ -37,6 +38,7 @@ RUN_OUTPUTS = (
     "cotravel_pairs",
     "cotravel_edges",
     "cotravel_components",
+    "largest_component_members",
     "largest_component_trips",
 )
 
@@ -44,7 +46,7 @@ RUN_OUTPUTS = (
 class _Run:
     def __init__(self, spark: SparkSession, out_dir: str, work_dir: str):
         self.spark, self.out, self.work = spark, out_dir, work_dir
-        self.rows: dict[str, int] = {}
+        self.counts: dict[str, Observation] = {}
 
     def out_path(self, name: str) -> str:
         return posixpath.join(self.out, name)
@@ -55,43 +57,50 @@ class _Run:
         write_table(df, path)
         return self.spark.read.parquet(path)
 
-    def csv(self, name: str, df: DataFrame, partition_by: str | None = None, single: bool = False) -> None:
-        path = self.out_path(name)
-        if single:
-            write_report_csv(df, path, mode="overwrite")
-        else:
-            write_csv(df, path, partition_by=partition_by)
-        self.rows[name] = self.spark.read.option("header", True).csv(path).count()
+    def _count(self, name: str) -> Observation:
+        self.counts[name] = Observation(name)
+        return self.counts[name]
+
+    def csv(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        write_csv(df, self.out_path(name), partition_by=partition_by, rows=self._count(name))
+
+    def report(self, name: str, df: DataFrame) -> None:
+        """A result bounded by definition, as one file."""
+        write_report_csv(df, self.out_path(name), mode="overwrite", rows=self._count(name))
 
     def table(self, name: str, df: DataFrame) -> None:
-        path = self.out_path(name)
-        write_table(df, path)
-        self.rows[name] = self.spark.read.parquet(path).count()
+        write_table(df, self.out_path(name), rows=self._count(name))
+
 
+def travel_analysis_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ticket_files: str | None = None
+) -> DataFrame:
+    """Run every step with default parameters; one manifest row per output.
 
-def travel_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every step with default parameters; one manifest row per output."""
+    Tickets come from the table in ``data_dir``, or from the delivered CSV
+    files in the folder ``ticket_files`` if it is given.
+    """
+    tickets = read_ticket_files(spark, ticket_files) if ticket_files else read_tickets(spark, data_dir)
     run = _Run(spark, out_dir or work_path(spark, "travel_analysis_run"), work_path(spark, "travel_analysis_work"))
 
-    lines = run.stage(cleaning.add_calendar(cleaning.classify_lines(read_tickets(spark, data_dir))), "lines")
+    lines = run.stage(cleaning.add_calendar(cleaning.classify_lines(tickets)), "lines")
     trips = lines.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
     run.csv("clean_trips", trips, partition_by="source_file")
-    run.csv("ticket_file_intake_report", cleaning.intake_report(lines), single=True)
+    run.csv("ticket_file_intake_report", cleaning.intake_report(lines))
     run.csv("quarantined_tickets", lines.filter(F.col("reason").isNotNull()).select(*TICKET_COLUMNS, "reason"))
 
     run.table("province_trips", routes.province_trips(trips, read_stations(spark, data_dir)))
-    run.csv("route_counts", routes.route_counts(trips), single=True)
-    run.csv("station_traffic", routes.station_traffic(trips), single=True)
-    run.csv("top_stations", routes.top_stations(trips), single=True)
+    run.csv("route_counts", routes.route_counts(trips))
+    run.csv("station_traffic", routes.station_traffic(trips))
+    run.csv("top_stations", routes.top_stations(trips))
 
     first = run.stage(passengers.first_record_passengers(trips), "first_record_passengers")
     run.csv("first_record_passengers", first)
-    run.csv("passengers_by_age_group", passengers.passengers_by_age_group(first), single=True)
-    run.csv("passengers_by_sex", passengers.passengers_by_sex(first), single=True)
+    run.report("passengers_by_age_group", passengers.passengers_by_age_group(first))
+    run.report("passengers_by_sex", passengers.passengers_by_sex(first))
     run.csv(
         "passenger_travel_frequency",
         passengers.travel_frequency(passengers.passenger_travel_days(trips)).select("id", "counts", "maxd", "mind", "freq"),
-        single=True,
     )
     run.csv("passenger_features", passengers.passenger_features(trips))
 
@@ -104,8 +113,9 @@ def travel_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
     write_csv(graph.graph_vertices(edges), run.out_path("cotravel_vertices"))
     components = run.stage(graph.connected_components(graph.undirected_edges(edges)), "components")
     run.csv("cotravel_components", components)
-    members = graph.largest_component_members(components)
+    members = run.stage(graph.largest_component_members(components), "members")
+    run.csv("largest_component_members", members)
     run.csv("largest_component_trips", routes.member_trips(trips, members).select(*TRIP_COLUMNS))
 
-    manifest = [(name, int(run.rows[name])) for name in RUN_OUTPUTS]
+    manifest = [(name, int(run.counts[name].get["rows"])) for name in RUN_OUTPUTS]
     return spark.createDataFrame(manifest, "output string, rows bigint")

@@ -1,31 +1,27 @@
 """Writers for tables and reports.
 
-Large results are written partitioned and in parallel. Only small reports are
-written as a single CSV part; ``write_report_csv`` refuses to funnel a result
-above ``max_rows`` through one task.
+Results that grow with the data are written in parallel parts, at every size.
+``write_report_csv`` writes one file and is for results bounded by definition,
+such as one row per age group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-REPORT_MAX_ROWS = 1_000_000
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 # Station names may carry meaningful spaces; CSV writes keep strings byte for byte.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_report_csv(
-    df: DataFrame, path: str, mode: str = "errorifexists", max_rows: int = REPORT_MAX_ROWS
-) -> str:
-    """Write a small result as one CSV file with a header.
+def _counted(df: DataFrame, rows: Observation | None) -> DataFrame:
+    """``df``, with its ``rows`` counted by the tasks that write it."""
+    return df if rows is None else df.observe(rows, F.count(F.lit(1)).alias("rows"))
 
-    The row bound is checked first with a bounded count, so a large result is
-    written in parallel parts instead of through a single task.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    out = df.coalesce(1) if small else df
-    out.write.mode(mode).option("header", True).options(**_KEEP_SPACES).csv(path)
+
+def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows: Observation | None = None) -> str:
+    """Write a result that can't grow with the data as one CSV file with a header."""
+    _counted(df.coalesce(1), rows).write.mode(mode).option("header", True).options(**_KEEP_SPACES).csv(path)
     return path
 
 
@@ -42,22 +38,26 @@ def cluster_for_partitioned_write(df: DataFrame, partition_by: str, order_by: st
     return df.repartitionByRange(parts, *keys)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> str:
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None, rows: Observation | None = None
+) -> str:
     """Write a table as CSV parts with a header, optionally one folder per value."""
     if partition_by:
         df = cluster_for_partitioned_write(df, partition_by, "line_no" if "line_no" in df.columns else None)
-    writer = df.write.mode(mode).option("header", True).options(**_KEEP_SPACES)
+    writer = _counted(df, rows).write.mode(mode).option("header", True).options(**_KEEP_SPACES)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
     return path
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> str:
+def write_table(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None, rows: Observation | None = None
+) -> str:
     """Write an intermediate table as Parquet, the format later jobs read."""
     if partition_by:
         df = cluster_for_partitioned_write(df, partition_by, "line_no" if "line_no" in df.columns else None)
-    writer = df.write.mode(mode)
+    writer = _counted(df, rows).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
