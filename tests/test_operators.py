@@ -87,3 +87,23 @@ def test_coded_trips_with_split_hot_departures(spark, sf0001):
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
     pairs = sorted(map(tuple, co.cotravel_pairs(t, 2).collect()))
     assert pairs == sorted(map(tuple, co.cotravel_pairs(t, 2, hot_rows=2).collect()))
+
+
+def test_hub_trips_are_split_when_the_station_list_is_not_broadcast(spark, sf0001):
+    from wayfare.plans.inputs import trips
+    from wayfare.sources.tables import read_stations
+
+    t, st = trips(spark, sf0001), read_stations(spark, sf0001)
+    columns_ = routes.PROVINCE_TRIP_COLUMNS
+    plain = routes.attach_stations(t, st).select(*columns_).collect()
+    split = routes.attach_stations(t, st, max_rows=1, hot_rows=20).select(*columns_).collect()
+    assert plain and sorted(map(tuple, plain), key=repr) == sorted(map(tuple, split), key=repr)
+
+
+def test_split_departures_give_the_same_pairs(spark):
+    from wayfare.operators.cotravel import _salted_pairs
+
+    members = spark.createDataFrame([(k, i) for k, n in ((1, 30), (2, 3), (3, 1)) for i in range(n)], "k int, id bigint")
+    plain = _salted_pairs(members, ["k"], None, chunk=100).collect()
+    split = _salted_pairs(members, ["k"], None, chunk=8, hot_rows=5).collect()
+    assert len(plain) == 30 * 29 // 2 + 3 and sorted(map(tuple, plain)) == sorted(map(tuple, split))

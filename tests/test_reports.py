@@ -36,3 +36,10 @@ CASES = [
 def test_report_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(reports, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name,sql", [("busy_routes", reports.BUSY_ROUTES_SQL), ("station_route_profile", reports.STATION_ROUTE_PROFILE_SQL)])
+def test_busy_route_reports_at_a_threshold_that_routes_reach(spark, sf001, name, sql):
+    found = getattr(reports, name)(spark, sf001, more_than=20)
+    assert found.limit(1).count() == 1
+    assert_same(found, sf001, sql.replace("> 2000", "> 20"))
