@@ -6,6 +6,7 @@ from wayfare.plans import cotravel, network
 COTRAVEL = [
     "departure_loads", "top_departures", "departure_codes", "coded_trips", "cotravel_pairs",
     "cotravel_pairs_as_recorded", "top_pairs", "cotravel_edges",
+    "cotravel_pairs_by_province",
 ]
 NETWORK = [
     "undirected_edges", "vertex_degrees", "degree_summary", "graph_summary", "graph_density",
@@ -14,7 +15,7 @@ NETWORK = [
     "largest_component_members", "largest_component_trips", "largest_component_routes",
     "largest_component_passengers", "given_graph_edges", "given_graph_components",
     "given_vertex_degrees", "given_graph_summary", "given_component_size_distribution",
-    "given_largest_component_routes",
+    "given_largest_component_routes", "component_routes", "cotravel_clustering", "companion_list_changes",
 ]
 CASES = [(cotravel, n) for n in COTRAVEL] + [(network, n) for n in NETWORK]
 

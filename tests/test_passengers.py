@@ -12,6 +12,7 @@ CASES = [
     ("weekend_share", passengers.WEEKEND_SHARE_SQL),
     ("active_months", passengers.ACTIVE_MONTHS_SQL),
     ("passenger_features", passengers.PASSENGER_FEATURES_SQL),
+    ("passenger_trip_links", passengers.PASSENGER_TRIP_LINKS_SQL),
     ("roster_reconciliation", passengers.ROSTER_RECONCILIATION_SQL),
 ]
 

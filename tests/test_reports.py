@@ -17,6 +17,9 @@ CASES = [
     ("top_stations", reports.TOP_STATIONS_SQL),
     ("station_route_profile", reports.STATION_ROUTE_PROFILE_SQL),
     ("province_trips", reports.PROVINCE_TRIPS_SQL),
+    ("outbound_trips", reports.OUTBOUND_TRIPS_SQL),
+    ("inbound_trips", reports.INBOUND_TRIPS_SQL),
+    ("unlisted_stations", reports.UNLISTED_STATIONS_SQL),
     ("trips_by_sex_province", reports.TRIPS_BY_SEX_PROVINCE_SQL),
     ("province_flows", reports.PROVINCE_FLOWS_SQL),
     ("age_summary", reports.AGE_SUMMARY_SQL),

@@ -23,7 +23,7 @@ from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import TRIP_COLUMNS
 from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import global_rank, top_n
-from wayfare.runtime import materialize
+from wayfare.runtime import materialize, written
 
 DEPARTURE_KEY = ("dpstation", "rcstation", "departure_ts")
 SLOT_KEY = ("dpstation", "rcstation", "hour")
@@ -58,7 +58,7 @@ def departure_codes(loads: DataFrame) -> DataFrame:
 def coded_trips(trips: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Trips with a departure, tagged with its departure's code."""
     # Written once: the codes and the tagging both read the dated trips.
-    dated = materialize(with_departure(trips))
+    dated = written(with_departure(trips), "dated_trips")
     codes = departure_codes(dated.groupBy(*DEPARTURE_KEY).agg(F.count(F.lit(1)).alias("num")))
     # A hub departure holds many trips and one code row: a salted lookup.
     tagged = salted_lookup_join(dated, codes.drop("num"), list(DEPARTURE_KEY), "inner", hot_rows)
@@ -66,7 +66,8 @@ def coded_trips(trips: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
 
 
 def _salted_pairs(
-    members: DataFrame, key: list[str], weight: str | None, chunk: int, hot_rows: int = HOT_KEY_ROWS
+    members: DataFrame, key: list[str], weight: str | None, chunk: int, hot_rows: int = HOT_KEY_ROWS,
+    lead: str | None = None,
 ) -> DataFrame:
     """Unordered pairs (id1 < id2) of members sharing a group of ``key``.
 
@@ -74,14 +75,17 @@ def _salted_pairs(
     result has one row per pair and group, with ``w`` the product of the two
     weights (1 without weights). The group sizes are measured first; only
     when some group exceeds ``chunk`` are groups split into bucket grids.
+    ``lead`` names a boolean column that at least one of a pair must have set.
     """
     sizes = members.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
     largest = sizes.agg(F.max("_size")).first()[0] or 0
     w1 = [F.col(weight).alias("w1")] if weight else []
     w2 = [F.col(weight).alias("w2")] if weight else []
+    if lead:
+        w2.append(F.col(lead).alias("_lead2"))
     if largest <= chunk:
         # No group needs splitting: a plain self-join on the key.
-        left = members.select(*key, F.col("id").alias("id1"), *w1)
+        left = (members.filter(lead) if lead else members).select(*key, F.col("id").alias("id1"), *w1)
         right = members.select(*key, F.col("id").alias("id2"), *w2)
         joined = left.join(right, key)
     else:
@@ -90,11 +94,17 @@ def _salted_pairs(
         nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int")
         tagged = sized.withColumn("_nb", nb).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
         cells = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-        left = tagged.select(*key, F.col("_b").alias("_bl"), cells.alias("_br"), F.col("id").alias("id1"), *w1)
+        left = (tagged.filter(lead) if lead else tagged).select(*key, F.col("_b").alias("_bl"), cells.alias("_br"), F.col("id").alias("id1"), *w1)
         right = tagged.select(*key, cells.alias("_bl"), F.col("_b").alias("_br"), F.col("id").alias("id2"), *w2)
         joined = left.join(right, [*key, "_bl", "_br"])
     prod = (F.col("w1") * F.col("w2")) if weight else F.lit(1)
-    return joined.filter(F.col("id1") < F.col("id2")).select("id1", "id2", prod.cast("bigint").alias("w"))
+    once = F.col("id1") < F.col("id2")
+    if lead:
+        # Where only one side leads, the pair comes up once, in either order.
+        once = once | ~F.col("_lead2")
+    return joined.filter(once).select(
+        F.least("id1", "id2").alias("id1"), F.greatest("id1", "id2").alias("id2"), prod.cast("bigint").alias("w")
+    )
 
 
 def _mirror(pairs: DataFrame) -> DataFrame:
@@ -130,11 +140,18 @@ def cotravel_pairs(
 def cotravel_pairs_as_recorded(trips: DataFrame, more_than: int = 1, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Pairs counted the way the original pair list was: a slot is a route and
     hour of day regardless of date, and ``num`` counts every matched pair of
-    ticket rows (two rows each give 4). Pairs with num > more_than, both orders."""
+    ticket rows (two rows each give 4). Pairs with num > more_than, both orders.
+
+    Two passengers with one trip each match once at most, so unless that is
+    enough, only pairs with a passenger of several trips are joined."""
     slots = materialize(
         trips.filter(F.col("hour").between(0, 23)).groupBy(*SLOT_KEY, "id").agg(F.count(F.lit(1)).alias("_rows"))
     )
-    pairs = _salted_pairs(slots, list(SLOT_KEY), "_rows", chunk)
+    lead = None
+    if more_than >= 1:
+        lead = "_again"
+        slots = salted_lookup_join(slots, slots.groupBy("id").agg((F.sum("_rows") > 1).alias(lead)), ["id"])
+    pairs = _salted_pairs(slots, list(SLOT_KEY), "_rows", chunk, lead=lead)
     counted = pairs.groupBy("id1", "id2").agg(F.sum("w").cast("bigint").alias("num")).filter(
         F.col("num") > more_than
     )

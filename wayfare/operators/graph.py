@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import top_n
-from wayfare.runtime import materialize
+from wayfare.runtime import materialize, written
 
 DEFAULT_MAX_ROUNDS = 60
 
@@ -259,3 +259,40 @@ def component_stats(components: DataFrame, undirected: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("vertices"), (F.sum("degree") / 2).cast("bigint").alias("edges")
     )
     return per.withColumn("avg_degree", (2 * F.col("edges") / F.col("vertices")).cast("double"))
+
+
+def local_clustering(undirected: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per vertex: degree, triangles and the share of its neighbour pairs that are joined.
+
+    Every edge is led by the end with fewer neighbours. A vertex then leads at
+    most sqrt(2 * edges) of them, however many neighbours it has, and each
+    triangle comes up once, as two edges with one leader and a third that joins
+    their other ends.
+    """
+    degrees = written(vertex_degrees(undirected), "degrees")
+    ends = undirected.select("src", "dst")
+    for end in ("src", "dst"):
+        known = degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"_{end}"))
+        ends = salted_lookup_join(ends, known, [end], "inner", hot_rows)
+    led = written(
+        ends.select(F.least("_src", "_dst")["id"].alias("leader"), F.greatest("_src", "_dst")["id"].alias("other")), "led_edges"
+    )
+    forks = (
+        led.withColumnRenamed("other", "src")
+        .join(led.withColumnRenamed("other", "dst"), "leader")
+        .filter(F.col("src") < F.col("dst"))
+    )
+    corners = forks.join(undirected.select("src", "dst"), ["src", "dst"]).select(F.explode(F.array("leader", "src", "dst")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    degree, found = F.col("degree"), F.coalesce("triangles", F.lit(0).cast("bigint"))
+    share = F.when(degree < 2, F.lit(0.0)).otherwise(2 * found / (degree * (degree - 1)))
+    return degrees.join(triangles, "id", "left").select("id", "degree", found.alias("triangles"), share.alias("clustering"))
+
+
+def edge_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Pairs of two undirected edge lists: lasting, new or ended, with ``num`` in each."""
+    status = (
+        F.when(F.col("earlier_num").isNull(), "new").when(F.col("current_num").isNull(), "ended").otherwise("lasting")
+    )
+    both = earlier.withColumnRenamed("num", "earlier_num").join(current.withColumnRenamed("num", "current_num"), ["src", "dst"], "full")
+    return both.select("src", "dst", "earlier_num", "current_num", status.alias("status"))

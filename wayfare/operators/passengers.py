@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions import calendar as cal
@@ -159,3 +159,25 @@ def roster_reconciliation(roster: DataFrame, trips: DataFrame) -> DataFrame:
         F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
         F.when(F.col("roster_rows").isNotNull() & F.col("trips").isNotNull(), F.col("_any") == 1).alias("matches_first"),
     )
+
+
+def trip_links(trips: DataFrame) -> DataFrame:
+    """Each dated trip with the same passenger's next one, the days between
+    them, and whether the next one returns, goes on from the arrival station
+    or starts elsewhere. The last trip of a passenger has nulls.
+
+    Copies of a trip in several files are one trip, so a passenger's rows are
+    bounded by the departures that one person can take.
+    """
+    order = ("trip_date", "dptime", "dpstation", "rcstation")
+    taken = trips.filter(cal.has_departure("trip_date", "hour")).select("id", *order).distinct()
+    following = Window.partitionBy("id").orderBy(*order)
+    names = ("next_date", "next_dptime", "next_dpstation", "next_rcstation")
+    linked = taken.select("*", *(F.lead(c).over(following).alias(n) for c, n in zip(order, names, strict=True)))
+    stays = F.col("next_dpstation") == F.col("rcstation")
+    link = (
+        F.when(stays & (F.col("next_rcstation") == F.col("dpstation")), "return")
+        .when(stays, "onward")
+        .when(F.col("next_date").isNotNull(), "elsewhere")
+    )
+    return linked.select("*", F.datediff("next_date", "trip_date").alias("days"), link.alias("link"))

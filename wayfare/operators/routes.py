@@ -19,6 +19,8 @@ from wayfare.operators.ranking import top_n
 
 DEFAULT_PROVINCE = "云南省"
 DEFAULT_BUSY_ROUTE_TRIPS = 2000
+# Plain and ideographic space, which deliveries add around station names.
+OUTER_SPACES = " \u3000"
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -179,21 +181,51 @@ PROVINCE_TRIP_COLUMNS = TRIP_COLUMNS + (
 )
 
 
+def trips_touching(trips: DataFrame, stations: DataFrame, province: str = DEFAULT_PROVINCE) -> DataFrame:
+    """Trips between listed stations of which at least one lies in ``province``."""
+    st = distinct_stations(stations).select("station", "province")
+    placed = _join_both_ends(
+        trips,
+        st.withColumnsRenamed({"station": "dpstation", "province": "_dp"}),
+        st.withColumnsRenamed({"station": "rcstation", "province": "_rc"}),
+    )
+    return placed.filter((F.col("_dp") == province) | (F.col("_rc") == province)).select(*trips.columns)
+
+
 def province_trips(trips: DataFrame, stations: DataFrame, province: str = DEFAULT_PROVINCE) -> DataFrame:
     """Trips leaving or entering ``province``, each once.
 
     Trips equal in every column but the delivery file and line are one trip;
-    the copy with the smallest (source_file, line_no) is kept. The province
-    filter runs before the deduplication, so only the extract is shuffled.
+    the copy with the smallest (source_file, line_no) is kept. Only the
+    extract's trip columns are shuffled; the stations' attributes, which
+    follow from their names, are attached afterwards.
     """
-    both = attach_stations(trips, stations).filter(
-        (F.col("dpprovince") == province) | (F.col("rcprovince") == province)
-    )
-    data_cols = [c for c in PROVINCE_TRIP_COLUMNS if c not in ("source_file", "line_no")]
-    first = both.groupBy(*data_cols).agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
-    return first.select(
-        *[F.col(f"_first.{c}").alias(c) if c in ("source_file", "line_no") else F.col(c) for c in PROVINCE_TRIP_COLUMNS]
+    data_cols = [c for c in TRIP_COLUMNS if c not in ("source_file", "line_no")]
+    first = (
+        trips_touching(trips, stations, province)
+        .groupBy(*data_cols)
+        .agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
+        .select(*data_cols, "_first.*")
     )
+    return attach_stations(first, stations).select(*PROVINCE_TRIP_COLUMNS)
+
+
+def routes_by_component(trips: DataFrame, components: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Route counts over the trips of each component's members (id, component)."""
+    ridden = trips.select("id", "dpstation", "rcstation")
+    placed = salted_lookup_join(ridden, components.select("id", "component"), ["id"], "inner", hot_rows)
+    return placed.groupBy("component", "dpstation", "rcstation").agg(F.count(F.lit(1)).alias("num"))
+
+
+def unlisted_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Names on trips that the station list lacks, with their traffic and
+    ``listed_name``, the smallest listed name that differs in outer spaces only."""
+    def bare(name: str) -> F.Column:
+        return F.btrim(F.col(name), F.lit(OUTER_SPACES))
+
+    listed = stations.groupBy(bare("station").alias("_bare")).agg(F.min("station").alias("listed_name"))
+    missing = station_traffic(trips).join(stations.select("station"), "station", "left_anti")
+    return missing.withColumn("_bare", bare("station")).join(listed, "_bare", "left").drop("_bare")
 
 
 def trips_by_sex_province(province_extract: DataFrame) -> DataFrame:

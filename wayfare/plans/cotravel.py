@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import cotravel as ops
+from wayfare.operators import routes
 from wayfare.plans.inputs import over_trips, trips
+from wayfare.plans.reports import PROVINCE_TRIPS_STEPS
+from wayfare.runtime import work_path, written
+from wayfare.sources.sinks import write_csv
+from wayfare.sources.tables import read_stations
 
 
 def departure_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +33,18 @@ def cotravel_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> D
     return ops.cotravel_pairs(trips(spark, data_dir), min_shared)
 
 
+def cotravel_pairs_by_province(
+    spark: SparkSession, data_dir: str, province: str = routes.DEFAULT_PROVINCE, min_shared: int = 2,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Companion pairs over the trips that leave or enter ``province``, also
+    written to ``out_dir`` (by default in the shared work folder) as CSV with a header."""
+    extract = routes.trips_touching(trips(spark, data_dir), read_stations(spark, data_dir), province)
+    pairs = written(ops.cotravel_pairs(extract, min_shared), "province_pairs")
+    write_csv(pairs, out_dir or work_path(spark, "cotravel_pairs_by_province"))
+    return pairs
+
+
 def cotravel_pairs_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cotravel_pairs_as_recorded(trips(spark, data_dir))
 
@@ -93,6 +110,10 @@ def pairs_sql(min_shared: int) -> str:
 
 COTRAVEL_PAIRS_SQL = pairs_sql(2)
 
+COTRAVEL_PAIRS_BY_PROVINCE_SQL = over_trips(
+    PROVINCE_TRIPS_STEPS + _PAIRS.replace("FROM trips", "FROM pt") + "SELECT id1, id2, num FROM pairs WHERE num >= 2"
+)
+
 COTRAVEL_PAIRS_AS_RECORDED_SQL = over_trips("""
 , slots AS (SELECT dpstation, rcstation, hour, id, count(*) AS c FROM trips
             WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2, 3, 4)

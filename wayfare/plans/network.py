@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.operators import cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TRIP_COLUMNS
@@ -96,6 +97,26 @@ def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_counts(largest_component_trips(spark, data_dir))
 
 
+def component_routes(spark: SparkSession, data_dir: str, component: int | None = None) -> DataFrame:
+    """Route counts over the trips of each co-travel component's passengers,
+    or of the one labelled ``component``."""
+    cleaned = written(trips(spark, data_dir), "trips")
+    found = graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(cleaned, 3)))
+    if component is not None:
+        found = found.filter(F.col("component") == component)
+    return routes.routes_by_component(cleaned, found)
+
+
+def cotravel_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each passenger's companions are linked among themselves."""
+    return graph.local_clustering(written(_cotravel_undirected(spark, data_dir), "cotravel_graph"))
+
+
+def companion_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-over companion list against today's co-travel network."""
+    return graph.edge_changes(_given_edges(spark, data_dir), _cotravel_undirected(spark, data_dir))
+
+
 def largest_component_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.first_record_passengers(_largest_component_trips(spark, data_dir))
 
@@ -264,6 +285,28 @@ SELECT id, age, sex FROM (
     FROM trips WHERE id IN (SELECT id FROM lc_members)) WHERE rn = 1
 """)
 
+COMPONENT_ROUTES_SQL = _cotravel(_COMPONENTS + """
+SELECT component, dpstation, rcstation, count(*) AS num FROM trips JOIN comp USING (id) GROUP BY 1, 2, 3
+""")
+
+COTRAVEL_CLUSTERING_SQL = _cotravel(_DEGREES + """
+, tri AS (SELECT a.src AS x, a.dst AS y, b.dst AS z
+          FROM und a JOIN und b ON a.dst = b.src JOIN und c ON c.src = a.src AND c.dst = b.dst),
+per AS (SELECT id, count(*) AS triangles
+        FROM (SELECT x AS id FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri) GROUP BY id)
+SELECT id, degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree < 2 THEN 0.0 ELSE 2 * coalesce(triangles, 0) / (degree * (degree - 1)) END AS clustering
+FROM deg LEFT JOIN per USING (id)
+""")
+
+COMPANION_LIST_CHANGES_SQL = _cotravel("""
+, given AS (SELECT least(id1, id2) AS src, greatest(id1, id2) AS dst, max(num) AS num
+            FROM companion_edges WHERE id1 <> id2 GROUP BY 1, 2 HAVING max(num) >= 3)
+SELECT src, dst, g.num AS earlier_num, u.num AS current_num,
+       CASE WHEN g.num IS NULL THEN 'new' WHEN u.num IS NULL THEN 'ended' ELSE 'lasting' END AS status
+FROM given g FULL JOIN und u USING (src, dst)
+""")
+
 GIVEN_GRAPH_EDGES_SQL = _given("SELECT src, dst, num FROM und")
 
 GIVEN_GRAPH_COMPONENTS_SQL = _given(_COMPONENTS + "SELECT id, name, component FROM comp")

@@ -44,6 +44,11 @@ def passenger_features(spark: SparkSession, data_dir: str, base: str = DEFAULT_B
     return ops.passenger_features(trips(spark, data_dir), base)
 
 
+def passenger_trip_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with the passenger's next one: return journeys, connections and lengths of stay."""
+    return ops.trip_links(trips(spark, data_dir))
+
+
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.roster_reconciliation(read_passenger_roster(spark, data_dir), trips(spark, data_dir))
 
@@ -125,3 +130,16 @@ SELECT ids.id, CAST(coalesce(reg.roster_rows, 0) AS BIGINT) AS roster_rows,
        CASE WHEN reg.id IS NOT NULL AND tr.id IS NOT NULL THEN mt.m END AS matches_first
 FROM ids LEFT JOIN reg USING (id) LEFT JOIN tr USING (id) LEFT JOIN mt USING (id)
 """)
+
+PASSENGER_TRIP_LINKS_SQL = over_trips("""
+, taken AS (SELECT DISTINCT id, trip_date, dptime, dpstation, rcstation FROM trips
+            WHERE trip_date IS NOT NULL AND hour BETWEEN 0 AND 23),
+linked AS (SELECT *, lead(trip_date) OVER w AS next_date, lead(dptime) OVER w AS next_dptime,
+                  lead(dpstation) OVER w AS next_dpstation, lead(rcstation) OVER w AS next_rcstation
+           FROM taken WINDOW w AS (PARTITION BY id ORDER BY trip_date, dptime, dpstation, rcstation))
+SELECT *, CAST(next_date - trip_date AS INTEGER) AS days,
+       CASE WHEN next_date IS NULL THEN NULL
+            WHEN next_dpstation <> rcstation THEN 'elsewhere'
+            WHEN next_rcstation = dpstation THEN 'return' ELSE 'onward' END AS link
+FROM linked
+""")

@@ -80,6 +80,11 @@ def inbound_trips(spark: SparkSession, data_dir: str, province: str = routes.DEF
     return found.select(*routes.PROVINCE_TRIP_COLUMNS)
 
 
+def unlisted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names on trips that the station list lacks, and the listed names they probably mean."""
+    return routes.unlisted_stations(trips(spark, data_dir), read_stations(spark, data_dir))
+
+
 def trips_by_sex_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.trips_by_sex_province(province_trips(spark, data_dir))
 
@@ -231,7 +236,7 @@ SELECT coalesce(o.station, d.station) AS station,
 FROM o FULL JOIN d ON o.station = d.station
 """)
 
-_PROVINCE_TRIPS = """
+PROVINCE_TRIPS_STEPS = """
 , st AS (SELECT DISTINCT station, province, "count", lat, lon FROM stations),
 j AS (
     SELECT t.*, a.province AS dpprovince, a."count" AS dpcount, a.lat AS dplat, a.lon AS dplon,
@@ -249,14 +254,24 @@ j AS (
 )
 """
 
-PROVINCE_TRIPS_SQL = over_trips(_PROVINCE_TRIPS + "SELECT * FROM pt")
+PROVINCE_TRIPS_SQL = over_trips(PROVINCE_TRIPS_STEPS + "SELECT * FROM pt")
 
-TRIPS_BY_SEX_PROVINCE_SQL = over_trips(_PROVINCE_TRIPS + """
+TRIPS_BY_SEX_PROVINCE_SQL = over_trips(PROVINCE_TRIPS_STEPS + """
 SELECT 'dp' AS "end", dpprovince AS province, sex, count(*) AS trips FROM pt GROUP BY 2, 3
 UNION ALL
 SELECT 'rc', rcprovince, sex, count(*) FROM pt GROUP BY 2, 3
 """)
 
+OUTBOUND_TRIPS_SQL = over_trips(PROVINCE_TRIPS_STEPS + "SELECT * FROM j WHERE dpprovince = '云南省'")
+INBOUND_TRIPS_SQL = over_trips(PROVINCE_TRIPS_STEPS + "SELECT * FROM j WHERE rcprovince = '云南省'")
+
+UNLISTED_STATIONS_SQL = over_trips(_STATION_TRAFFIC + """
+, listed AS (SELECT trim(station, ' \u3000') AS bare, min(station) AS listed_name FROM stations GROUP BY 1)
+SELECT station, dpnum, rcnum, num, listed_name
+FROM traffic LEFT JOIN listed ON trim(station, ' \u3000') = bare
+WHERE station NOT IN (SELECT station FROM stations)
+""")
+
 PROVINCE_FLOWS_SQL = over_trips("""
 , st AS (SELECT DISTINCT station, province FROM stations)
 SELECT a.province AS dpprovince, b.province AS rcprovince, count(*) AS trips, count(DISTINCT t.id) AS passengers
