@@ -150,7 +150,7 @@ def personal_spans(texts: DataFrame, scorer: SpanScorer) -> DataFrame:
     empty, text_itself = F.array().cast(shape), F.array(F.lit(None)).cast(shape)
     rows = texts.select(
         "doc_id", "version", F.posexplode(F.concat(text_itself, *(F.coalesce(x, empty) for x in every))).alias("at", "span")
-    ).select("doc_id", "version", "at", "span.*")
+    ).select("doc_id", "version", "at", "span.*").distinct()  # Equal texts give equal rows, and gaps must be summed once.
     upto = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("doc_id", "version", "kind", "base").orderBy("at"))
     placed = rows.withColumn("end", upto).withColumn("start", F.col("end") - F.length("found"))
     scored = scorer.score(placed).filter(
