@@ -1,5 +1,6 @@
 import random
 
+from wayfare.llm.calibration import lowest_cut
 from wayfare.llm.toxicity import toxicity
 
 
@@ -33,3 +34,27 @@ def test_no_labels_and_no_documents(spark):
     known = spark.createDataFrame([], "doc_id bigint, quality bigint, toxic bigint")
     assert [tuple(r) for r in toxicity(docs, known).collect()] == [(1, 0.0, 0.0, False)]
     assert toxicity(docs.limit(0), known).collect() == []
+
+
+def test_one_telling_word_is_enough(spark):
+    """Most toxic documents hold many telling words, some hold one, and a third of the labels have no word to explain them."""
+    rng = random.Random(3)
+    telling = ["grumblewort", "snarkfoul", "mudbrain", "dullwit", "sourface", "rotmouth"]
+    words = [f"{a}{b}" for a in "abcdefghijklmnopqrstuv" for b in "abcdefghijklmnopqrstuv"]
+    rows, labels = [], []
+    for i in range(1500):
+        many, one, unexplained = i % 15 == 0, i % 50 == 1, i % 25 == 2
+        text = rng.choices(words, k=rng.choice([10, 60, 200])) + rng.sample(telling, 4 * many or int(one))
+        rows.append((i, " ".join(text)))
+        labels.append((i, 1, int(many or one or unexplained)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.toxic for r in toxicity(docs, spark.createDataFrame(labels[:1000], "doc_id bigint, quality bigint, toxic bigint")).collect()}
+    assert all(got[i] for i in range(1000, 1500) if i % 50 == 1 or i % 15 == 0)
+    clean = [got[i] for i in range(1000, 1500) if not labels[i][2]]
+    assert sum(clean) <= 0.05 * len(clean)
+
+
+def test_lowest_cut():
+    assert lowest_cut([(0.9, 1), (0.5, 1), (0.5, 0), (0.2, 1), (0.1, 0)], 0.75) == 0.2
+    assert lowest_cut([(0.9, 1), (0.5, 1), (0.5, 0)], 0.9) == 0.9
+    assert lowest_cut([(0.9, 0)], 0.9) is None

@@ -5,7 +5,9 @@ probabilities of the categories before it. A model that learned from its own
 training rows would overstate those, so they are predicted out of fold: each
 part of the labelled rows gets them from models fitted on the other parts.
 Models use an L1 penalty, which leaves weight only on telling words; long
-documents are therefore judged by those and not by their length.
+documents are therefore judged by those and not by their length. The penalty
+and labels that no word explains keep probabilities low, so a document counts
+as toxic from a cut that is also chosen out of fold (see ``PRECISION``).
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.calibration import lowest_cut
 from wayfare.llm.inputs import read_text_table, stored
 
 #: Labelled documents that the models learn from, at most.
 MAX_LABELLED = 20_000
 FOLDS = 2
+#: Share of the documents called toxic that must be labelled so, where the models didn't learn from them.
+PRECISION = 0.98
 #: Words that the models may use: those whose presence says most about a category.
 TELLING_WORDS = 400
 
@@ -41,9 +46,13 @@ def telling_words(labelled: DataFrame, categories: list[str], size: int = TELLIN
 
 
 class ToxicityChain:
-    """Models for ``categories``, in order; ``labelled`` has ``terms`` and a 0/1 column for each."""
+    """Models for ``categories``, in order; ``labelled`` has ``terms`` and a 0/1 column for each.
 
-    def __init__(self, labelled: DataFrame, categories: list[str], folds: int = FOLDS):
+    ``cut`` is the lowest probability of the last category from which on
+    ``precision`` of the labelled documents have it, and never above one half.
+    """
+
+    def __init__(self, labelled: DataFrame, categories: list[str], folds: int = FOLDS, precision: float = PRECISION):
         self.categories, self.models = categories, []
         words = telling_words(labelled, categories) or ["-"]
         self.words = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="words", binary=True)
@@ -52,19 +61,22 @@ class ToxicityChain:
         for category in categories:
             known = labelled.filter(F.col(category).isNotNull())
             self.models.append(self._fit(known, category))
-            if category != categories[-1]:
-                apart = [self._chance(self._fit(known.filter(part != i), category), labelled.filter(part == i), category) for i in range(folds)]
-                labelled = apart[0]
-                for rows in apart[1:]:
-                    labelled = labelled.unionByName(rows)
-                labelled = stored(labelled, "labelled")
+            apart = [self._chance(self._fit(known.filter(part != i), category), labelled.filter(part == i), category) for i in range(folds)]
+            labelled = apart[0]
+            for rows in apart[1:]:
+                labelled = labelled.unionByName(rows)
+            labelled = stored(labelled, "labelled")
+        # Two numbers for each labelled document, of which there are few.
+        unseen = labelled.select(f"p_{categories[-1]}", categories[-1]).dropna().collect()
+        cut = lowest_cut(map(tuple, unseen), precision)
+        self.cut = 0.5 if cut is None else min(cut, 0.5)
 
     def _inputs(self, rows: DataFrame, category: str) -> DataFrame:
         before = [f"p_{c}" for c in self.categories[: self.categories.index(category)]]
         return VectorAssembler(inputCols=["words", *before], outputCol="features").transform(rows)
 
     def _fit(self, rows: DataFrame, category: str) -> LogisticRegressionModel:
-        learner = LogisticRegression(labelCol=category, regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=15)
+        learner = LogisticRegression(labelCol=category, regParam=0.0001, elasticNetParam=1.0, standardization=False, maxIter=15)
         return learner.fit(self._inputs(rows, category).select("features", F.col(category).cast("double")))
 
     def _chance(self, model: LogisticRegressionModel, rows: DataFrame, category: str) -> DataFrame:
@@ -82,7 +94,7 @@ class ToxicityChain:
 def toxicity(documents: DataFrame, labels: DataFrame, categories: dict[str, Column] | None = None, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """For each row of ``documents`` (doc_id, text; other columns are ignored):
     doc_id, a probability ``p_<category>`` for each category, and toxic,
-    whether that of the last category is above one half.
+    whether that of the last category reaches the cut of ``ToxicityChain``.
 
     ``categories`` has the 0/1 labels by name, as columns of ``labels``; by
     default low quality, then toxicity. At most ``max_labelled`` labelled
@@ -104,7 +116,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, categories: dict[str, Colu
         return texts.select("doc_id", *(F.lit(0.0).alias(f"p_{c}") for c in categories), F.lit(False).alias("toxic"))
     chain = ToxicityChain(labelled, list(categories))
     scored = chain.predict(with_terms(texts).drop("text"))
-    return scored.select("doc_id", *(f"p_{c}" for c in categories), (F.col(f"p_{list(categories)[-1]}") > 0.5).alias("toxic"))
+    return scored.select("doc_id", *(f"p_{c}" for c in categories), (F.col(f"p_{list(categories)[-1]}") >= chain.cut).alias("toxic"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
