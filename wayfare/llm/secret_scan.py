@@ -3,8 +3,8 @@
 Assigned passwords and tokens, access keys and long hex strings follow exact
 formats. Other candidates are long strings after a sensitive word. Each is
 judged by novelty: the bytes that zstandard needs for it on top of the text
-around it, primed with a dictionary of common identifiers. Names and prose
-compress well after such a dictionary, random keys don't.
+around it, primed with a dictionary of common identifiers. Names are split into
+their words first; they compress well after such a dictionary, random keys don't.
 """
 
 from __future__ import annotations
@@ -26,28 +26,69 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(
     r"(?ai:credential|authorization|bearer|private|signature|passphrase|pwd|key)[A-Za-z_]{0,16}[\"']?[\x20:=]{1,4}[\"']?(?:Bearer )?([A-Za-z0-9+/_=-]{16,})"
 )
-#: Least compressed bytes for each character of a secret. Random base64 needs 0.75, hex 0.5.
-NOVELTY = 0.6
+#: Least compressed bytes for each character of a secret. Nearly all random keys need more, names of common words less.
+NOVELTY = 0.65
+LEAD_IN_CHARS = 1500
+_WORD_EDGE = re.compile("(?<=[a-z])(?=[A-Z])|[_/-]+")
 CONTEXT_CHARS = 300
 
 # Common words of code and configuration, which prime the compressor.
 IDENTIFIERS = """
-access account address algorithm application array authorization base bearer boolean buffer cache callback certificate
-class client code column config configuration connection const constant container content context controller count
-credential current data database date debug default delete description directory document element email enable encoding
-endpoint environment error event exception export false field file filename filter format function getter group handler
-header host identifier image import include index input instance integer interface internal invalid issuer item json
-length level library list local location login manager message method model module name namespace null number object
-option order output package page parameter parent passphrase password path pattern payload permission port prefix private
-production project property protocol provider public query reference region register release remote repository request
-required resource response result return role route schema search secret section select server service session setting
-signature source staging start state static status string style subject suffix system table target template test text
-timeout timestamp title token true type undefined update upload user username validate value variable vendor version view
+access accessor account accumulator activation active address alert algorithm allow allowed already analysis analyze
+ansi application apply approx args argument arguments array arrow artifact assert async attention attn attr attribute
+authorization auto available average await axes axis base basic batch batched batches bayes beam bearer before bert
+bias bigint binary binding block bool boolean bounds broadcast buffer build builder builtin bytes cache cached calib
+calibration call callback cannot case cast categorical certificate cflags change channel character characters check
+checkpoint child chunk class classification classifier clause clear client clustering code codecs cogrouped collect
+cols column columns command common compare compatible compressed compression compute concat concentration conf config
+configuration configure connect connection const constant container content context controller controlnet conversion
+convert converter copy core correlation count create credential cross cuda current curses custom data database
+dataframe dataset date datetime debug decimal decision decl decoder default defined delete deps depth description
+descriptor deserializer details device dict diff different diffusion directory disable disclaimer dispatch distance
+distributed distribution document double driver drop dtype dump dynamic eager element email embed embedding embeddings
+empty enable enabled encoder encoding endpoint engine entry environment equal error errors estimator eval evaluator
+event example exception exclude execute execution executor existing exists expected expiry exponential export
+expression extended extension extensions external extra extract failure fallback false fast feature features fetch
+field fields file filename files filter find first fixed float force foreach forest format formatter forward found
+fraction frame from full func function functions fuse fusion gather gaussian gelu gemm generalized generate generator
+generic getter global gradient graph group groupby grouped grouping groups grpc hadoop handle handler handlers hash
+have head header heads helper hidden host hpnd hypothesis identifier ignore image implementation implemented implicit
+import include index indexer indices infer inference info init initial initializer initializers inline input inputs
+instance instrumented integer interface internal interrupt interval invalid isotonic issuer item iter iteration
+iterator java join json jump keep kernel keys kinesis kolmogorov label labels large last latency layer layernorm
+ldflags left legacy length level library license like line linear linux list listener load loader local location login
+logistic logits long longformer lora lower major make manager mapping mask match matched matches matmul matrix mean
+means measure memory merge merged message metadata method methods metric metrics minimum mismatch missing mixed
+mixture mode model models module moving multi multiclass naive name named names namespace network next node nodes none
+norm normalization normalized null number numeric numpy object offset offsets only onnx onnxruntime operation operator
+optimization optimize optimized option options order origin original other outer output outputs overrides overwrite
+package packages packed padding page pair pandas param parameter parameters params parent parquet parse partition
+partitioning partitions passphrase password past path paths pattern payload permission pickle pipeline plan platform
+plot plugin point port position positive posix power precision prediction prefix prepare present print private process
+processing processor product production products profile profiler progress project prompt properties property proto
+protobuf protocol provider providers pthread public pylock pytest python pytorch quant quantile quantization quantize
+quantized query random range rank rate ratio read reader recommend record records reduce reference region register
+registration registry regression regressor relation relative release remote remove repl replace repository request
+require required requirement reshape residual resource resources response result results return right role rotary
+route rows runner runtime same sample save scalar scale scaler schema scol script search second seconds secret section
+segment select selector self sequence serializer series server service session setting shape shapes shared short
+should signature simple single size sketch skip smirnov socket sort source sources spec special specific split squared
+stable staging standard start started stat state stateful states static statistics status stop storage store strategy
+stream streaming string struct structured style subgraph subject subset suffix summary support supported symbolic
+symmetric system table target task temp template tensor tensorrt tensors termination test text thread threshold time
+timeout timer times timestamp title token tokens topic torch total trace traceback train training transform
+transformer transpose tree true tuple type typed types udtf unary undefined unicode unix unknown unresolved
+unsupported unused update upload usage user username users utils uuid valid validate validation validator value values
+variable variance variant vector vendor verify version view visit warning watermark weight weights whisper whitespace
+window with without word wordcount words worker wrap wrapped wrapper write writer zero
 """
 
 
 def _novelty(compressor, context: str, found: str) -> float:
-    size = len(compressor.compress((context + found).encode())) - len(compressor.compress(context.encode()))
+    # The words of an identifier, as the dictionary has them. The lead-in is long enough for the compressor not to store its input as it is.
+    words = " " + _WORD_EDGE.sub(" ", found).lower()
+    context = IDENTIFIERS[:LEAD_IN_CHARS] + context
+    size = len(compressor.compress((context + words).encode())) - len(compressor.compress(context.encode()))
     return size / len(found)
 
 
@@ -59,7 +100,7 @@ def secret_spans(text: str, compressor) -> list[tuple[int, int, int]]:
     known = sorted(spans)
     for m in CANDIDATE.finditer(text):
         start, end = m.span(1)
-        if any(s < end and start < e for s, _, e in known) or not re.search("[0-9]", m[1]):
+        if any(s < end and start < e for s, _, e in known):
             continue
         if _novelty(compressor, text[max(0, start - CONTEXT_CHARS):start], m[1]) >= NOVELTY:
             spans.append((start, 3, end))
@@ -70,7 +111,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import zstandard
 
     primer = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=primer)
+    compressor = zstandard.ZstdCompressor(level=19, dict_data=primer)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
     for batch in text_chunks(batches):
         found = [secret_spans(t or "", compressor) for t in batch.column("text").to_pylist()]
