@@ -75,7 +75,7 @@ def test_equal_rows_and_copies_without_an_id(spark, scorer):
     text = "mail me@example.com or x@y.zz, call +1 555 555 5555, phone: (040) 555-0187"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, text), (None, text), (2, text)], "doc_id bigint, text string")
     found = personal_data(docs, scorer).collect()
-    assert sorted(r.doc_id or 0 for r in found) == [0, 1, 2]
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 0, 1, 1, 2]
     for row in found:
         assert [text[s.start:s.end] for s in row.spans] == ["me@example.com", "x@y.zz", "+1 555 555 5555", "(040) 555-0187"]
     assert [r.text for r in redacted(docs, scorer).collect()] == ["mail [EMAIL] or [EMAIL], call [PHONE], phone: [PHONE]"] * 6

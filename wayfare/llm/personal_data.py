@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.inputs import identified, read_text_table, with_own_ids
+from wayfare.llm.spans import count_of_kind, listed
 
 KINDS = ("email", "ip", "card", "phone")
 BASE = {
@@ -173,18 +174,24 @@ def personal_data(documents: DataFrame, scorer: SpanScorer | None = None) -> Dat
     end, base) by start, where kind is a position in ``KINDS``.
 
     A null or empty text has no spans. Rows with a null or repeated doc_id are
-    judged by their own text; rows that are equal give one row. An empty table
+    judged by their own text, and equal rows each get a row. An empty table
     gives an empty result.
     """
-    spans = personal_spans(identified(documents), scorer or SpanScorer(documents.sparkSession))
+    rows = identified(documents).select("doc_id", "version")
+    return with_own_ids(rows.join(_spans_by_text(documents, scorer), ["doc_id", "version"]))
+
+
+def _spans_by_text(documents: DataFrame, scorer: SpanScorer | None) -> DataFrame:
+    """doc_id, version and spans, once for equal rows; ids as ``identified`` gives them."""
+    found = personal_spans(identified(documents), scorer or SpanScorer(documents.sparkSession))
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end", "base"))
-    return with_own_ids(spans.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(span)).alias("spans")))
+    return found.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
 def redacted(documents: DataFrame, scorer: SpanScorer | None = None) -> DataFrame:
     """``documents`` with its columns, where each span of personal data in ``text`` is replaced by its kind, like [EMAIL]."""
     labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    found = personal_data(documents, scorer).filter(F.size("spans") > 0).select(
+    found = with_own_ids(_spans_by_text(documents, scorer)).filter(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")
     )
 
@@ -208,14 +215,9 @@ def redacted(documents: DataFrame, scorer: SpanScorer | None = None) -> DataFram
     )
 
 
-def _listed(spans: Column) -> Column:
-    names = F.array(*(F.lit(k) for k in KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ",")
-
-
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document of ``data_dir``."""
     found = personal_data(read_text_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s.base)
-    counts = [F.size(F.filter(base, lambda s, i=i: s.kind == i)).cast("bigint").alias(f"n_{k}") for i, k in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    counts = [count_of_kind(base, i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(base, KINDS), 256).alias("base_sha256"), listed(F.col("spans"), KINDS).alias("spans"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.inputs import read_text_table
+from wayfare.llm.spans import count_of_kind, listed
 from wayfare.llm.words import text_chunks
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -131,12 +132,7 @@ def secrets_in(documents: DataFrame) -> DataFrame:
 
 def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document of ``data_dir``."""
-    names = F.array(*(F.lit(k) for k in KINDS))
-
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ",")
-
     base = F.filter("spans", lambda s: s.kind < 3)
-    counts = [F.size(F.filter("spans", lambda s, i=i: s.kind == i)).cast("bigint").alias(f"n_{k}") for i, k in enumerate(KINDS[:3])]
+    counts = [count_of_kind("spans", i).alias(f"n_{k}") for i, k in enumerate(KINDS[:3])]
     found = secrets_in(read_text_table(spark, data_dir, "documents"))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(base, KINDS), 256).alias("base_sha256"), listed("spans", KINDS).alias("spans"))
