@@ -14,6 +14,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 
