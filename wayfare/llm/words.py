@@ -148,6 +148,16 @@ def hashed_words(column: pa.Array, inside: np.ndarray = SPACE_SEPARATED, lower:
     return Words(_segment_bytes(data, starts, ends, _LOWER_VALUES if lower else _BYTE_VALUES), first)
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z as a to z."""
+    return data + (((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32))
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of bytes, as ``hashed_words`` gives it."""
+    return _segment_bytes(data, starts, ends, _BYTE_VALUES)
+
+
 def _segment_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     return segment_hashes(values[data], starts, ends)
 
