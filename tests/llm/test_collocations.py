@@ -66,7 +66,7 @@ def test_same_as_the_definition(spark, monkeypatch, dictionary, options):
 def test_hashes_that_meet_are_drawn_again(spark, monkeypatch):
     rows = [("one two " * 12, "en")]
     docs = spark.createDataFrame(rows, "text string, lang string")
-    found = module._word_counts
+    found = module._numbered
 
     def meeting(seed):
         def run(batches):
@@ -74,7 +74,7 @@ def test_hashes_that_meet_are_drawn_again(spark, monkeypatch):
                 yield batch if seed else batch.set_column(0, "id", module.pa.array([-1] * batch.num_rows, module.pa.int64()))
         return run
 
-    monkeypatch.setattr(module, "_word_counts", meeting)
+    monkeypatch.setattr(module, "_numbered", meeting)
     assert [tuple(r) for r in collocations(docs).collect()] == expected(rows)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.inputs import read_text_table, stored
-from wayfare.llm.words import byte_hashes, byte_table, find_words, lowered, mix, text_chunks
+from wayfare.llm.words import byte_hashes, byte_table, find_words, lowered, mix, text_bytes, text_chunks
 
 MIN_COUNT, MAX_WORDS, TOP = 10, 3, 2000
 #: A phrase goes if a longer one has at least this percentage of its occurrences.
@@ -30,56 +30,58 @@ COVERED_PERCENT = 50
 SCALE = 1_000_000
 UNKNOWN = "und"
 DICTIONARY = 1_000_000
-CHUNK_BYTES = 4 << 20
 
 _BREAKS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
 _WORDS = byte_table([0x20, 0x09, *_BREAKS])
 _UNBROKEN = byte_table(_BREAKS)
 
 
-class _Chunk:
-    """The words of some texts: their bytes, places, numbers, languages and pieces."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches):
+        data, starts, ends, first = find_words(batch.column("text"), _WORDS)
+        places = np.concatenate(([0], np.cumsum(ends - starts)))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(lowered(data)[_WORDS[data]])])
+        languages = batch.column("lang").dictionary_encode()
+        spoken = np.repeat(languages.indices.to_numpy(), np.diff(first))
+        for at, language in enumerate(languages.dictionary.to_pylist()):
+            found = words.filter(pa.array(spoken == at)).value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(found), pa.string()), found.field("values").cast(pa.string()), found.field("counts")], ["lang", "word", "n"]
+            )
+
 
-    def __init__(self, batch: pa.RecordBatch, seed: int):
-        data, self.starts, self.ends, first = find_words(batch.column("text"), _WORDS)
-        self.data = lowered(data)
-        self.text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        self.languages = batch.column("lang").to_pylist()
-        codes = {x: int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in set(self.languages)}
-        spoken = np.array([codes[x] for x in self.languages], np.uint64)[self.text]
-        # The sign is set, so a hash is never the position of a word in the dictionary, nor zero.
-        self.ids = (mix(byte_hashes(self.data, self.starts, self.ends) ^ spoken) | np.uint64(1 << 63)).view(np.int64)
-        self.piece = np.cumsum(~_UNBROKEN[data])[self.starts] + self.text if len(data) else self.text
+def _ids(hashes: np.ndarray, languages: list[str], owner: np.ndarray, seed: int) -> np.ndarray:
+    """Numbers of words by their hashes and languages. The sign is set, so none is a position in the dictionary, or zero."""
+    codes = {x: int.from_bytes(hashlib.blake2b(f"{seed} {x}".encode(), digest_size=8).digest()) for x in set(languages)}
+    spoken = np.array([codes[x] for x in languages], np.uint64)[owner]
+    return (mix(hashes ^ spoken) | np.uint64(1 << 63)).view(np.int64)
 
 
-def _word_counts(seed: int) -> callable:
+def _numbered(seed: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, limit=CHUNK_BYTES):
-            chunk = _Chunk(batch, seed)
-            ids, at, counts = np.unique(chunk.ids, return_index=True, return_counts=True)
-            data = chunk.data.tobytes()
-            words = [data[s:e] for s, e in zip(chunk.starts[at].tolist(), chunk.ends[at].tolist(), strict=True)]
-            languages = [chunk.languages[t] for t in chunk.text[at].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(languages, pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)],
-                ["id", "lang", "word", "n"],
-            )
+        for batch in batches:
+            data, places = text_bytes(batch.column("word"))
+            ids = _ids(byte_hashes(data, places[:-1], places[1:]), batch.column("lang").to_pylist(), np.arange(batch.num_rows), seed)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), *batch.columns], ["id", "lang", "word", "n"])
 
     return run
 
 
 def _windows(seed: int, dictionary: np.ndarray, complete: bool, max_words: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, limit=CHUNK_BYTES):
-            chunk = _Chunk(batch, seed)
-            words = np.zeros(len(chunk.ids), np.int64) if complete else chunk.ids
+        for batch in text_chunks(batches):
+            data, starts, ends, first = find_words(batch.column("text"), _WORDS)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            piece = np.cumsum(~_UNBROKEN[data])[starts] + text if len(data) else text
+            ids = _ids(byte_hashes(lowered(data), starts, ends), batch.column("lang").to_pylist(), text, seed)
+            words = np.zeros(len(ids), np.int64) if complete else ids
             if len(dictionary):
-                at = np.searchsorted(dictionary, chunk.ids).clip(max=len(dictionary) - 1)
-                words = np.where(dictionary[at] == chunk.ids, at + 1, words)
+                at = np.searchsorted(dictionary, ids).clip(max=len(dictionary) - 1)
+                words = np.where(dictionary[at] == ids, at + 1, words)
             columns = [words]
             for lead in range(1, max_words):
                 following = np.zeros_like(words)
-                together = (chunk.piece[lead:] == chunk.piece[:-lead]) & (columns[-1][: len(words) - lead] != 0)
+                together = (piece[lead:] == piece[:-lead]) & (columns[-1][: len(words) - lead] != 0)
                 following[: len(words) - lead] = np.where(together, words[lead:], 0)
                 columns.append(following)
             yield pa.RecordBatch.from_arrays([pa.array(c[words != 0]) for c in columns], [f"w{i}" for i in range(max_words)])
@@ -89,13 +91,12 @@ def _windows(seed: int, dictionary: np.ndarray, complete: bool, max_words: int)
 
 def _vocabulary(texts: DataFrame) -> tuple[DataFrame, int]:
     """Every word of each language with its number and count, and the seed that gives different words different numbers."""
-    seed = 0
+    found = texts.mapInArrow(_word_counts, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    found, seed = stored(found, "words"), 0
     while True:
-        found = texts.mapInArrow(_word_counts(seed), "id bigint, lang string, word string, n bigint")
-        word = F.struct("lang", "word")
-        words = stored(found.groupBy("id").agg(F.min(word).alias("word"), F.max(word).alias("other"), F.sum("n").alias("n")), "vocabulary")
-        if words.filter("word != other").isEmpty():
-            return words.select("id", "word.*", "n"), seed
+        words = stored(found.mapInArrow(_numbered(seed), "id bigint, lang string, word string, n bigint"), "vocabulary")
+        if words.groupBy("id").count().filter("count > 1").isEmpty():
+            return words, seed
         seed += 1
 
 
@@ -113,7 +114,7 @@ def frequent_phrases(texts: DataFrame, vocabulary: DataFrame, seed: int, min_cou
         windows=windows,
     )
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = []
             for column in batch.columns[:-1]:
@@ -124,7 +125,7 @@ def frequent_phrases(texts: DataFrame, vocabulary: DataFrame, seed: int, min_cou
 
     # Zero stands for the end of a piece, and null for words that were summed over.
     phrases = counted.filter(" and ".join(f"coalesce({c}, 1) != 0" for c in columns))
-    phrases = stored(phrases.mapInArrow(numbered, phrases.schema), "frequent-phrases")
+    phrases = stored(phrases.mapInArrow(decoded, phrases.schema), "frequent-phrases")
     for i, column in enumerate(columns):
         names = common.select(F.col("id").alias(column), F.col("word").alias(f"word{i}"), *(["lang"] if not i else []))
         phrases = phrases.join(names, column, "left" if i else "inner")
