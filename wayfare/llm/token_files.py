@@ -25,6 +25,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ END_ID = 2
 #: Text in one file, and token ids in one segment; a longer document is a file or segment of its own.
 FILE_BYTES, SEGMENT_IDS = 32 << 20, 1 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED, WORDS_AT_ONCE = 600_000, 1000
 
 
 def _choose(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +57,16 @@ def _choose(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     best, chosen, following = np.full(len(ids), np.inf, np.float32), np.full(len(ids), len(WIDTHS) - 1, np.uint8), at + 1
     for selector, (width, count) in enumerate(zip(WIDTHS, COUNTS.tolist(), strict=True)):
         escaped = ids >= (1 << width) - 1
-        # A width at which most ids are escapes never pays.
-        if 2 * np.count_nonzero(escaped) > len(ids) and selector < len(WIDTHS) - 2:
+        # A width at which many ids are escapes hardly ever pays.
+        if 4 * np.count_nonzero(escaped) > len(ids) and selector < len(WIDTHS) - 2:
             continue
         before = np.concatenate(([0], np.cumsum(escaped, dtype=np.int32)))
         end = np.minimum(at + count, block_end)
         bits = (64 + 32 * (before[end] - before[:-1])).astype(np.float32) / (end - at)
         better = bits < best
         best[better], chosen[better], following[better] = bits[better], selector, end[better]
+        if not before[-1]:
+            break  # A wider field can't hold more.
     steps, starts, i = following.tolist(), [], 0
     while i < len(steps):
         starts.append(i)
@@ -156,8 +159,9 @@ def segments(data: bytes) -> Iterator[Segment]:
 class TextIds:
     """Token ids of texts by a vocabulary file of the tokenizers library, as little-endian 32-bit values.
 
-    Where the vocabulary drops spaces, the words between them are encoded one
-    by one, and frequent ones only once.
+    Where the vocabulary marks the ends of words and drops white space, words
+    are encoded apart from the text around them, and frequent ones only once.
+    New words go to the library as one text, whose ids are cut at the marks.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -166,27 +170,54 @@ class TextIds:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
-        joint, first, second = self._encode(["a b", "a", "b"])
-        self.by_word = joint == first + second
+        joint, *apart = self._encode(["a b.\nc", "a", "b", ".", "c"])
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.by_word = bool(mark) and joint == b"".join(apart)
+        if self.by_word:
+            vocabulary = self.tokenizer.get_vocab()
+            self.is_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.is_end[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Remembers words of letters only, each of which ends with one mark."""
+        groups = [words[i: i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            ends = 4 * np.flatnonzero(self.is_end[np.frombuffer(ids, np.uint32)]) + 4
+            if len(ends) == len(group):
+                self.known.update((w, ids[s:e]) for w, s, e in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
+            else:  # Some letters become a letter and a sign in lower case.
+                self.known.update(zip(group, self._encode(group), strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        letters = {w: bare for w in words if (bare := w.rstrip(".,;:!?")).isalpha()}
+        self._learn_letters(list(set(letters.values()) - self.known.keys()))
+        rest = list((words - letters.keys() | {w[len(bare):] for w, bare in letters.items()}) - self.known.keys())
+        self.known.update(zip(rest, self._encode(rest), strict=True))
+        self.known.update((w, self.known[bare] + self.known[w[len(bare):]]) for w, bare in letters.items() if len(bare) < len(w))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = list({w for words in split for w in words} - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
+        self._learn({w for words in split for w in words} - self.known.keys())
         get = self.known.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
 
+@cache
+def _text_ids(tokenizer_file: str) -> TextIds:
+    """One for each Python worker, which remembers words from one task to the next."""
+    return TextIds(tokenizer_file)
+
+
 def _encoded(tokenizer_file: str, end_id: int) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end, file = TextIds(tokenizer_file), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
+        ids_of, end, file = _text_ids(tokenizer_file), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         doc_ids, texts, held = [], [], 0
 
         def segment() -> pa.RecordBatch:
