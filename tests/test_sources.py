@@ -42,6 +42,21 @@ def test_delivery_files_keep_file_name_and_line_number(spark, scratch):
     assert kept == [("云南省-202001-000.csv", 1), ("云南省-202001-000.csv", 3), ("贵州 省+x-202002-000.csv", 1)]
 
 
+def test_text_fields_get_their_types(spark, scratch):
+    # Made-up lines with numbers as other programs write them.
+    _write(scratch, "云南省-202001-002.csv", [
+        '20200105.0, 83000 ,9007199254740993,11," 甲站　",12,N/A,"",null,23.0',
+        '2020-01-05,1e3,99999999999999999999,"a,""b""",null,x,乙站,,男,abc',
+        "20200105,83000",
+    ])
+    rows = sorted(read_ticket_files(spark, scratch).drop("source_file").collect(), key=lambda r: r.line_no)
+    assert [tuple(r) for r in rows] == [
+        (20200105, 83000, 9007199254740993, "11", " 甲站　", "12", "N/A", "", "null", 23, 1),
+        (None, None, None, 'a,"b"', "null", "x", "乙站", None, "男", None, 2),
+        (20200105, 83000, None, None, None, None, None, None, None, None, 3),
+    ]
+
+
 def test_line_numbers_survive_split_files(spark, scratch):
     lines = [f"20200105,{80000 + i},{i},11,甲站,12,乙站,{i},男,30" for i in range(5000)]
     _write(scratch, "云南省-202001-001.csv", lines)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import cleaning, cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TICKET_COLUMNS, TRIP_COLUMNS
-from wayfare.runtime import work_path
+from wayfare.runtime import work_path, written
 from wayfare.sources.sinks import write_csv, write_report_csv, write_table
 from wayfare.sources.delivery import read_ticket_files
 from wayfare.sources.tables import read_stations, read_tickets
@@ -38,7 +38,6 @@ RUN_OUTPUTS = (
     "cotravel_pairs",
     "cotravel_edges",
     "cotravel_components",
-    "largest_component_members",
     "largest_component_trips",
 )
 
@@ -114,8 +113,22 @@ def travel_analysis_run(
     components = run.stage(graph.connected_components(graph.undirected_edges(edges)), "components")
     run.csv("cotravel_components", components)
     members = run.stage(graph.largest_component_members(components), "members")
-    run.csv("largest_component_members", members)
+    write_csv(members, run.out_path("largest_component_members"))
     run.csv("largest_component_trips", routes.member_trips(trips, members).select(*TRIP_COLUMNS))
 
     manifest = [(name, int(run.counts[name].get["rows"])) for name in RUN_OUTPUTS]
     return spark.createDataFrame(manifest, "output string, rows bigint")
+
+
+def trips_from_ticket_files(spark: SparkSession, ticket_files: str, out_dir: str | None = None) -> DataFrame:
+    """Clean trips of the delivered CSV files in the folder ``ticket_files``.
+
+    Also writes them to ``out_dir`` (by default in the shared work folder): the
+    trips as CSV with a header, in a folder for each delivery file, and the
+    number of trips of each file.
+    """
+    out = out_dir or work_path(spark, "trips_from_ticket_files")
+    trips = written(cleaning.clean_trips(read_ticket_files(spark, ticket_files)), "trips")
+    write_csv(trips, posixpath.join(out, "clean_trips"), partition_by="source_file")
+    write_csv(cleaning.source_row_counts(trips), posixpath.join(out, "source_row_counts"))
+    return trips.drop("line_no")
