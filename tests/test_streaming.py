@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -5,11 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.oracle import rows_of
+from tests.oracle import assert_same, rows_of
 from wayfare.operators import cleaning, cotravel, passengers, routes
 from wayfare.plans import streaming as splans
 from wayfare.sources.tables import read_tickets
 from wayfare.streaming import tickets as ts
+from wayfare.streaming.histories import HistoryStream, Journeys, Silences, reported_silences
 from wayfare.streaming.passengers import PassengerTableProcessor
 
 
@@ -82,3 +84,27 @@ def test_streaming_jobs_over_the_ticket_table(spark, sf0001):
     assert _sorted(splans.incremental_passenger_table(spark, sf0001)) == _sorted(
         passengers.first_record_passengers(trips)
     )
+
+
+def test_histories_in_any_order_with_restarts(spark, sf0001, deliveries, tmp_path):
+    staged, names = deliveries
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    journeys, silences = HistoryStream(str(tmp_path / "journeys"), Journeys()), HistoryStream(str(tmp_path / "silences"), Silences())
+    assert journeys.current(spark).isEmpty()
+    withdrawn = set()
+    for part in (names[:2], names[2:3], names[3:]):
+        _arrive(staged, part, inbox)
+        for stream in (journeys, silences):
+            stream.run(spark, str(inbox), max_files_per_trigger=2)
+        now = {(r.id, r.last_day) for r in silences.current(spark).collect()}
+        withdrawn = (withdrawn | now) if part != names[3:] else withdrawn - now
+    assert withdrawn
+    columns = ["id", "start_ts", "end_ts", "dpstation", "rcstation", "trips"]
+    assert_same(journeys.current(spark).select(columns), sf0001, splans.JOURNEYS_SQL)
+    assert_same(reported_silences(silences.current(spark), dt.date(2020, 12, 31)), sf0001, splans.SILENCES_SQL)
+
+
+def test_history_jobs_over_odd_tickets(spark, odd_dir):
+    assert_same(splans.streaming_journeys(spark, odd_dir), odd_dir, splans.JOURNEYS_SQL)
+    assert_same(splans.streaming_silent_passengers(spark, odd_dir), odd_dir, splans.SILENCES_SQL)
