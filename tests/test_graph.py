@@ -119,3 +119,36 @@ def test_components_with_salted_hot_vertices_agree_with_union_find(spark, pairs)
     rows = [(0, v, 1) for v in range(1, 15)] + [(a, b, 1) for a, b in pairs]
     got = _labels(graph.connected_components(_edges(spark, rows), hot_rows=2))
     assert got == _union_find([(r[0], r[1]) for r in rows])
+
+
+def plain_cores(edges):
+    """Removes the vertex with the fewest neighbours again and again."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    cores, core = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        core = max(core, len(near[v]))
+        cores[v] = core
+        for other in near.pop(v):
+            near[other].discard(v)
+    return cores
+
+
+def test_core_groups(spark):
+    import random
+
+    rng = random.Random(2)
+    drawn = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(150)} | {(a, b) for a in range(100, 106) for b in range(a + 1, 106)}
+    for edges, k in (([(1, 2), (10, 11), (11, 12), (10, 12), (12, 13)], 2), (sorted(drawn), 3), (sorted(drawn), 1)):
+        found = {r.id: (r.core, r.core_group) for r in graph.core_groups(spark.createDataFrame(edges, "src bigint, dst bigint"), k).collect()}
+        cores = plain_cores(edges)
+        group = {v: v for v, c in cores.items() if c >= k}
+        for _ in group:
+            for a, b in edges:
+                if a in group and b in group:
+                    group[a] = group[b] = min(group[a], group[b])
+        assert found == {v: (c, group.get(v)) for v, c in cores.items()}
+    assert graph.core_groups(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []

@@ -16,7 +16,7 @@ are partial aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
@@ -296,3 +296,35 @@ def edge_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
     )
     both = earlier.withColumnRenamed("num", "earlier_num").join(current.withColumnRenamed("num", "current_num"), ["src", "dst"], "full")
     return both.select("src", "dst", "earlier_num", "current_num", status.alias("status"))
+
+
+def core_numbers(undirected: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per vertex, the largest c for which it belongs to vertices that each have
+    c neighbours among themselves: (id, core).
+
+    Every vertex starts from its degree. In each round it takes the largest c
+    for which c neighbours still have c or more, until nothing changes. A
+    vertex counts neighbours by value, so a hub is never held in one task's memory.
+    """
+    ends = written(undirected.select(F.explode(F.expr("array(struct(src as id, dst as other), struct(dst as id, src as other))")).alias("e")).select("e.*"), "ends")
+    cores = materialize(vertex_degrees(undirected).select("id", F.col("degree").alias("core"), F.lit(True).alias("fell")))
+    while not cores.filter("fell").isEmpty():
+        known = cores.select(F.col("id").alias("other"), F.col("core").alias("theirs"))
+        seen = salted_lookup_join(ends, known, ["other"], "inner", hot_rows).groupBy("id", "theirs").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("theirs")))
+        held = seen.select("id", F.least("theirs", at_least).alias("held")).groupBy("id").agg(F.max("held").alias("held"))
+        new = F.least("core", "held")
+        cores = materialize(cores.join(held, "id").select("id", new.alias("core"), (new < F.col("core")).alias("fell")))
+    return cores.select("id", "core")
+
+
+def core_groups(undirected: DataFrame, k: int = 3) -> DataFrame:
+    """``core_numbers`` with core_group: for vertices with a core of at least
+    ``k``, the smallest id that they reach through such vertices."""
+    cores = core_numbers(undirected)
+    members = cores.filter(F.col("core") >= k).select("id")
+    inner = undirected.select("src", "dst")
+    for end in ("src", "dst"):
+        inner = salted_lookup_join(inner, members.withColumnRenamed("id", end), [end], "left_semi")
+    groups = connected_components(inner).select("id", F.col("component").alias("core_group"))
+    return cores.join(groups, "id", "left")

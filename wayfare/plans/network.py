@@ -107,6 +107,11 @@ def component_routes(spark: SparkSession, data_dir: str, component: int | None =
     return routes.routes_by_component(cleaned, found)
 
 
+def companion_core_groups(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Groups of the co-travel network in which everyone has at least ``k`` companions within the group."""
+    return graph.core_groups(written(_cotravel_undirected(spark, data_dir), "cotravel_graph"), k)
+
+
 def cotravel_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each passenger's companions are linked among themselves."""
     return graph.local_clustering(written(_cotravel_undirected(spark, data_dir), "cotravel_graph"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.calendar import DEFAULT_BASE_DATE
+from wayfare.operators import itineraries, returning, summaries
 from wayfare.operators import passengers as ops
 from wayfare.plans.inputs import over_trips, trips
-from wayfare.sources.tables import read_passenger_roster
+from wayfare.runtime import work_path, written
+from wayfare.sources.sinks import write_report_csv
+from wayfare.sources.tables import read_passenger_roster, read_tickets
 
 
 def first_record_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,37 @@ def passenger_trip_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trip_links(trips(spark, data_dir))
 
 
+def frequent_itineraries(spark: SparkSession, data_dir: str, min_share: float = 0.002, min_passengers: int = 10) -> DataFrame:
+    """Sequences of routes that many passengers travel in the same order."""
+    return itineraries.frequent_itineraries(passenger_trip_links(spark, data_dir), min_share, min_passengers)
+
+
+def passengers_by_period(spark: SparkSession, data_dir: str, year: int = 2020, summary_dir: str | None = None) -> DataFrame:
+    """Estimated passengers of every run of months. Only delivery files that
+    have no summary in ``summary_dir`` yet are read."""
+    path = summary_dir or work_path(spark, "passenger_summaries")
+    summaries.add_summaries(read_tickets(spark, data_dir), path)
+    return summaries.passengers_by_period(summaries.read_summaries(spark, path), year)
+
+
+def returning_passengers(
+    spark: SparkSession, data_dir: str, cut: dt.date = dt.date(2020, 9, 30), days: int = 92, out_dir: str | None = None
+) -> DataFrame:
+    """The chance that each passenger travels again within ``days`` days after ``cut``.
+
+    Also writes the fitted model and the share of rightly ordered pairs to
+    ``out_dir``, by default in the shared work folder.
+    """
+    out = out_dir or work_path(spark, "returning_passengers")
+    dated = written(trips(spark, data_dir).filter("trip_date is not null").select("id", "trip_date"), "dated_trips")
+    model = returning.fitted(dated, cut, days)
+    if model is not None:
+        model.write().overwrite().save(posixpath.join(out, "model"))
+    scored = written(returning.returning_passengers(dated, cut, days, model), "returning_passengers")
+    write_report_csv(returning.ordered_share(scored), posixpath.join(out, "ordered_share"), mode="overwrite")
+    return scored
+
+
 def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.roster_reconciliation(read_passenger_roster(spark, data_dir), trips(spark, data_dir))
 
