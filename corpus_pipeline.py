@@ -2,12 +2,14 @@
 
 Each stage takes (spark, documents, data_dir) and returns a DataFrame, which
 ``run`` writes to the shared work folder and reads back for the next stage.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Rows are judged one by
+one, also where they lack a doc_id or share it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.llm.decontamination import benchmark_hits
 from wayfare.llm.inputs import read_text_table, stored
@@ -17,21 +19,36 @@ from wayfare.llm.personal_data import redacted
 from wayfare.llm.toxicity import toxicity
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rejected ids; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs``, and the same with a doc_id of its own for each row.
+
+    The two are one where every row has such an id already. Otherwise rows are
+    numbered and written, and the first has the number as ``row``.
+    """
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id")), docs
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    return numbered, numbered.withColumn("doc_id", F.col("row")).drop("row")
+
+
+def _without(docs: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").select(columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, toxicity(docs, read_text_table(spark, data_dir, "labels")).filter("toxic"))
+    rows, apart = _told_apart(docs)
+    labels = read_text_table(spark, data_dir, "labels").join(rows.select("doc_id", "row"), "doc_id").drop("doc_id")
+    return _without(rows, toxicity(apart, labels.withColumnRenamed("row", "doc_id")).filter("toxic"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    rows, apart = _told_apart(docs)
+    return _without(rows, near_duplicates(apart).filter("not kept"), docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, benchmark_hits(docs, read_text_table(spark, data_dir, "benchmark")).filter("contaminated"))
+    rows, apart = _told_apart(docs)
+    return _without(rows, benchmark_hits(apart, read_text_table(spark, data_dir, "benchmark")).filter("contaminated"), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

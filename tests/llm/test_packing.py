@@ -54,3 +54,10 @@ def test_sequences_hold_every_id_once(spark):
         ends = np.cumsum([n for _, n in sorted(places)])
         assert ends[-1] <= 64 and [o for o, _ in sorted(places)] == [0, *ends[:-1]]
     assert packed(spark.createDataFrame([], "doc_id bigint, text string"), FILE).collect() == []
+
+
+def test_very_long_white_space():
+    texts = [" " * 2_000_000, "a" + "\n" * 1_500_000 + "b", "x" + " " * 5000 + "y\xa0\n" + "\t " * 900 + "\n.", "\n" * 3000 + " z", " " * 999 + "q"]
+    ids = TextIds(FILE)(texts)
+    for text, found in zip(texts, ids, strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == direct([text])[0]

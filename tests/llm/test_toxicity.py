@@ -58,3 +58,10 @@ def test_lowest_cut():
     assert lowest_cut([(0.9, 1), (0.5, 1), (0.5, 0), (0.2, 1), (0.1, 0)], 0.75) == 0.2
     assert lowest_cut([(0.9, 1), (0.5, 1), (0.5, 0)], 0.9) == 0.9
     assert lowest_cut([(0.9, 0)], 0.9) is None
+
+
+def test_very_few_labels(spark):
+    docs = spark.createDataFrame([(i, "a grumblewort b" if i % 2 else "c d") for i in range(8)], "doc_id bigint, text string")
+    for n in (1, 2, 5):
+        known = spark.createDataFrame([(2 * i + 1 if i != 1 else 2, 1, int(i != 1)) for i in range(n)], "doc_id bigint, quality bigint, toxic bigint")
+        assert len(toxicity(docs, known).collect()) == 8

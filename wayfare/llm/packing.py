@@ -38,6 +38,8 @@ END_OF_TEXT = "<|endoftext|>"
 REMEMBERED = 300_000
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _WIDER_SPACE = re.compile(r" (?:\s|\Z)")
+# Unicode white space that is too long for the library's pattern search.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class TextIds:
@@ -59,7 +61,20 @@ class TextIds:
         encode = self.encoding.encode
         return [array("I", encode(t, allowed_special="all")).tobytes() for t in texts]
 
+    def _with_long_space(self, text: str) -> bytes:
+        """The pattern makes one piece of a stretch of white space, less its last
+        character, which belongs to what follows; pieces are encoded on their own."""
+        out, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            piece = self.encoding._encode_single_piece(text[space.start():end])
+            out += [*self([text[at:space.start()]]), array("I", piece).tobytes()]
+            at = end
+        return b"".join([*out, *self([text[at:]])])
+
     def __call__(self, texts: list[str]) -> list[bytes]:
+        if any(map(_LONG_SPACE.search, texts)):
+            return [self._with_long_space(t) if _LONG_SPACE.search(t) else self([t])[0] for t in texts]
         split = []
         for text in texts:
             split.append(_BEFORE_WORD.split(text) if _WIDER_SPACE.search(text) else text.split(" "))

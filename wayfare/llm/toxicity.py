@@ -61,7 +61,9 @@ class ToxicityChain:
         for category in categories:
             known = labelled.filter(F.col(category).isNotNull())
             self.models.append(self._fit(known, category))
-            apart = [self._chance(self._fit(known.filter(part != i), category), labelled.filter(part == i), category) for i in range(folds)]
+            # With very few labels a fold may hold all of them.
+            learned = [known if (rest := known.filter(part != i)).isEmpty() else rest for i in range(folds)]
+            apart = [self._chance(self._fit(rows, category), labelled.filter(part == i), category) for i, rows in enumerate(learned)]
             labelled = apart[0]
             for rows in apart[1:]:
                 labelled = labelled.unionByName(rows)
