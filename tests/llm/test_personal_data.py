@@ -79,3 +79,23 @@ def test_equal_rows_and_copies_without_an_id(spark, scorer):
     for row in found:
         assert [text[s.start:s.end] for s in row.spans] == ["me@example.com", "x@y.zz", "+1 555 555 5555", "(040) 555-0187"]
     assert [r.text for r in redacted(docs, scorer).collect()] == ["mail [EMAIL] or [EMAIL], call [PHONE], phone: [PHONE]"] * 6
+
+
+def test_unseen_notations_and_plain_prose(spark, scorer):
+    # Made-up personal data, in words and shapes that the training examples don't have.
+    personal = [
+        "call me on |01 23 45 67 89|", "phone: |030 5550134|", "My tel |0305550134|, thanks", "IP |10[.]0[.]0[.]1| answers", "pay with |4111.1111.1111.1111| now",
+        "please ring |0171 555 0199|", "sms to |555-010-4477|", "ask |max (at) web (dot) org|", "or |a.b at post dot example dot com|", "whatsapp |(089) 5550-123|",
+        "host |8(dot)8(dot)8(dot)8|", "card |5500/0000/0000/0004| was used",
+    ]
+    clean = [
+        "She works at google. Now she is happy", "We met at school. Then it rained", "in 2019-03-04 and 04.03.2019", "a total of 1.250.000 people", "ISBN 978-3-16-148410-0",
+        "order 555-010-4477 was sent", "from 1998-2004 it was closed", "about 12 345 678 trees", "look at him. so what", "serial 0305550134", "4111.1111.1111.1112", "He sat at table. and ate",
+    ]
+    texts = [t.replace("|", "") for t in personal] + clean
+    rows = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), scorer).collect()
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows}
+    right = sum(got[i] == [t.split("|")[1]] for i, t in enumerate(personal))
+    wrong = sum(map(bool, (got[i] for i in range(len(personal), len(texts)))))
+    print({texts[i]: v for i, v in sorted(got.items())})
+    assert right >= 11 and wrong <= 1

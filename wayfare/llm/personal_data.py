@@ -16,12 +16,16 @@ quantifiers, so time grows in proportion to a text's length.
 
 from __future__ import annotations
 
+import random
+import re
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfare.llm.calibration import lowest_cut
 from wayfare.llm.inputs import identified, read_text_table, with_own_ids
 from wayfare.llm.spans import count_of_kind, listed
 
@@ -35,37 +39,75 @@ BASE = {
 }
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]| at ) ?[a-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[a-z]{2,24}+){1,3}+",
-    "phone": r"(?<![0-9+])(?:\([0-9]{2,5}\)|[0-9]{2,5})[ ./-][0-9]{3,4}[ .-][0-9]{3,5}(?![0-9])",
+    "ip": r"(?i)(?<![\w.])[0-9]{1,3}+(?: ?(?:[(\[](?:\.|dot)[)\]]| dot ) ?[0-9]{1,3}+){3}(?!\w)",
+    "card": r"(?<![\w+])[0-9](?:[ ._/-]{0,3}[0-9]){13,18}+(?!\w)",
+    # Any 7 to 15 digits with usual marks between them.
+    "phone": r"(?<![\w+])\(?[0-9](?:[ ./()-]{0,3}[0-9]){6,14}+(?!\w)",
 }
 #: A text without this can't have a match of the kind, so the pattern isn't tried.
 _NEEDS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][0-9 -]{12}", "phone": "\\+[0-9]"}
-_LOOSE_NEEDS = {"email": r"(?i)[(\[ ](?:at|dot)[)\] ]", "phone": r"[0-9][ ./-][0-9]{3}"}
+_LOOSE_NEEDS = {
+    "email": r"(?i)[(\[ ](?:at|dot)[)\] ]", "ip": r"(?i)[0-9] ?[(\[ ](?:\.|dot)[)\] ]", "card": "[0-9][0-9 ._/-]{12}", "phone": "[0-9][0-9 ./()-]{5}",
+}
 
 CONTEXT_CHARS = 40
 PRECISION = 0.95
 _HELPS = r"(?i)(mail|contact|write to|reach|phone|call|tel|fax|mobile|dial|ring|whatsapp|sms)"
-_HURTS = r"(?i)(order|invoice|isbn|issn|part|version|serial|ref|item|ticket|case|meet|look|arrive|stay)"
-FEATURES = ["is_phone", "digits", "letters", "marks", "spaces", "chars", "brackets", "ends_known", "helps", "hurts"]
-
-# Labelled examples made up for training: the words before a span, the span, and whether it is personal data.
+_HURTS = r"(?i)(order|invoice|isbn|issn|part|version|serial|ref|item|ticket|case|meet|look|arrive|stay|population|since|between|total)"
+_DATE = r"^(?:(?:19|20)[0-9]{2}[-/. ]?[01]?[0-9][-/. ]?[0-3]?[0-9]|[0-3]?[0-9][-/. ][0-3]?[0-9][-/. ](?:19|20)[0-9]{2})(?![0-9])"
+FEATURES = [
+    "kind_of", "digits", "letters", "marks", "spaces", "chars", "brackets", "ends_known", "helps", "hurts",
+    "spelled", "sentence", "date", "luhn", "leading_zero", "after_digit",
+]
+
+# Labelled examples made up for training. In a shape, # is a random digit.
 _BEFORE = {
-    1: ["please call ", "my phone number is ", "tel. ", "contact me: ", "you can reach her on ", "write to ", "e-mail ", "fax "],
-    0: ["order no. ", "see invoice ", "ISBN ", "part ", "version ", "ref ", "we will meet ", "look "],
-}
-_SPANS = {
-    1: ["(030) 555-0134", "555-010-4477", "020 7946 0958", "0171 555 0199", "jane.doe (at) example (dot) com", "sam [at] mail [dot] example [dot] org", "kim at example dot net", "l.berg(at)example.org"],
-    0: ["2021-100-2000", "10.100.200", "12/3456 7890", "100 200 300", "him at noon. then", "us at home. we", "it at once. and", "them at work. so"],
+    "helps": ["please call ", "my phone number is ", "tel. ", "contact me: ", "you can reach her on ", "write to ", "e-mail ", "fax ", "mobile: "],
+    "neutral": ["and then ", "it was ", "", "the value ", "they had "],
+    "hurts": ["order no. ", "see invoice ", "ISBN ", "part ", "version ", "ref ", "we will meet ", "look ", "a population of ", "between "],
 }
-
-
-def training_examples() -> list[tuple[str, str, int]]:
-    """Every pair of a context and a span. Personal data stays that in a
-    neutral context; a phone-like number in a context such as an invoice is none."""
-    rows = []
-    for label, spans in _SPANS.items():
-        for span in spans:
-            rows += [(before, span, label) for before in _BEFORE[1] + ["and then "]]
-            rows += [(before, span, int(label and not span[-1].isdigit())) for before in _BEFORE[0]]
+_PHONES = ["(0##) ###-####", "0## #######", "0# ## ## ## ##", "0#########", "###-###-####", "0### ### ###", "(0###) ######", "0##/#######"]
+_NUMBERS = ["20##-0#-1#", "0#.1#.20##", "#.###.###", "978-#-##-######-#", "19##-20##", "# ### ###", "########", "###########", "20## 20## 20##", "1#/0#/20## 1#.##"]
+_ADDRESSES = [
+    "jane.doe (at) example (dot) com", "sam [at] mail [dot] example [dot] org", "kim at example dot net", "l.berg(at)example.org", "ab12 [at] host.de",
+    "info(at)shop(dot)example(dot)com", "eva_m at mail dot example dot org",
+]
+_PROSE = [
+    "him at noon. then", "us at home. we", "it at once. and", "them at work. so", "works at google. Now", "arrived at six. The", "looked at her. She",
+    "stayed at home. It", "sold at auction. Later", "meeting at noon. Please", "was at school. com", "one at last. net",
+]
+_OBSCURED = ["10[.]0[.]0[.]#", "192(dot)168(dot)#(dot)##", "172 dot 16 dot # dot 1", "1##[.]2#[.]#[.]##"]
+_MARKS = (".", "/", " . ", "_", "--")
+
+
+def _luhn_digit(digits: str) -> str:
+    doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits))]
+    return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
+
+
+def training_examples(seed: int = 11) -> list[tuple[str, int, str, int]]:
+    """Text before a span, its kind, the span, and whether it is personal data.
+
+    Spelled-out addresses and card numbers with a right check digit always are;
+    phone numbers where the words before them don't speak against it, or speak
+    for it if nothing but the digits does. Prose, dates and other numbers aren't.
+    """
+    rng, rows = random.Random(seed), []
+
+    def filled(shape: str) -> str:
+        return re.sub("#", lambda _: str(rng.randint(0, 9)), shape)
+
+    for place, words in _BEFORE.items():
+        for before in words:
+            rows += [(before, 0, span, 1) for span in _ADDRESSES] + [(before, 0, span, 0) for span in _PROSE]
+            rows += [(before, 1, filled(shape), 1) for shape in _OBSCURED]
+            rows += [(before, 3, filled(shape), int(place == "helps" or (place == "neutral" and shape[0] == "("))) for shape in _PHONES]
+            rows += [(before, 3, filled(shape), 0) for shape in _NUMBERS]
+            for mark in _MARKS:
+                card = filled("4##############")
+                right = card + _luhn_digit(card)
+                wrong = card + str((int(right[-1]) + rng.randint(1, 9)) % 10)
+                rows += [(before, 2, mark.join(c[i: i + 4] for i in range(0, 16, 4)), int(c is right)) for c in (right, wrong)]
     return rows
 
 
@@ -74,14 +116,16 @@ def _count(column: str, characters: str) -> Column:
 
 
 def span_features(rows: DataFrame) -> DataFrame:
-    """Format and context features of the columns ``before`` and ``found``."""
+    """Format and context features of the columns ``kind``, ``before`` and ``found``."""
     def flag(column: str, pattern: str) -> Column:
         return F.col(column).rlike(pattern).cast("double")
 
+    digits = F.regexp_replace("found", "[^0-9]", "")
     values = [
-        flag("found", "[0-9]$"), _count("found", "0-9"), _count("found", "A-Za-z"), _count("found", "@./-"), _count("found", " "),
+        F.col("kind").cast("double"), _count("found", "0-9"), _count("found", "A-Za-z"), _count("found", "@./-"), _count("found", " "),
         F.length("found").cast("double"), _count("found", r"()\[\]"), flag("found", r"(?i)\b(com|org|net|edu|gov|info|io|de|fr|es|uk)$"),
-        flag("before", _HELPS), flag("before", _HURTS),
+        flag("before", _HELPS), flag("before", _HURTS), flag("found", r"(?i)[(\[ ](?:dot|\.)[)\] ]|[(\[]at[)\]]"), flag("found", r" at .*\. "),
+        flag("found", _DATE), F.call_function("luhn_check", digits).cast("double"), flag("found", r"^\(?0"), flag("before", "[0-9][ ./-]*$"),
     ]
     named = rows.withColumns({name: F.coalesce(v, F.lit(0.0)) for name, v in zip(FEATURES, values, strict=True)})
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(named).drop(*FEATURES)
@@ -90,18 +134,15 @@ def span_features(rows: DataFrame) -> DataFrame:
 class SpanScorer:
     """Boosted trees over proposed spans, with a calibrated threshold."""
 
-    def __init__(self, spark: SparkSession, examples: list[tuple[str, str, int]] | None = None, precision: float = PRECISION):
-        table = span_features(spark.createDataFrame(examples or training_examples(), "before string, found string, label int").coalesce(1))
+    def __init__(self, spark: SparkSession, examples: list[tuple[str, int, str, int]] | None = None, precision: float = PRECISION):
+        rows = examples or training_examples()
+        table = span_features(spark.createDataFrame(rows, "before string, kind int, found string, label int").coalesce(1))
         part = F.pmod(F.xxhash64("before", "found"), F.lit(3))
-        trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7)
+        trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7)
         unseen = self._chances(trees.fit(table.filter(part != 0)).transform(table.filter(part == 0)))
         # As many rows as a third of the examples, whatever the documents' size.
-        scored = sorted(((r.chance, r.label) for r in unseen.select("chance", "label").collect()), reverse=True)
-        right, self.threshold = 0, 1.0
-        for n, (chance, label) in enumerate(scored, 1):
-            right += label
-            if right >= precision * n and (n == len(scored) or scored[n][0] < chance):
-                self.threshold = chance
+        cut = lowest_cut(map(tuple, unseen.select("chance", "label").collect()), precision)
+        self.threshold = 1.0 if cut is None else cut
         self.model = trees.fit(table)
 
     @staticmethod
