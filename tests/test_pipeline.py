@@ -20,7 +20,6 @@ EXPECTED = {
     "cotravel_pairs": cotravel.cotravel_pairs,
     "cotravel_edges": cotravel.cotravel_edges,
     "cotravel_components": network.cotravel_components,
-    "largest_component_members": network.largest_component_members,
     "largest_component_trips": network.largest_component_trips,
 }
 
@@ -32,6 +31,8 @@ def test_run_writes_every_output_and_reruns_replace(spark, sf0001, scratch):
     for name, job in EXPECTED.items():
         assert first[name] == job(spark, sf0001).count(), name
         assert os.path.isdir(os.path.join(out, name))
+    members = spark.read.option("header", True).csv(os.path.join(out, "largest_component_members"))
+    assert members.count() == network.largest_component_members(spark, sf0001).count()
     again = {r["output"]: r["rows"] for r in travel_analysis_run(spark, sf0001, out).collect()}
     assert again == first
 
