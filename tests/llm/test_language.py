@@ -3,21 +3,38 @@ import numpy as np
 import pytest
 
 from wayfare.llm.inputs import read_text_table
-from wayfare.llm.language import PieceModels, distinct_parts, document_languages, languages
+from wayfare.llm.language import PieceModels, distinct_words, document_languages, languages
 
 
 def test_sums_cover_every_segmentation():
     import pyarrow as pa
 
-    models = PieceModels.fit({"x": ["abab ab ba"], "y": ["bbb b"]}, ["ab", "ba", "aba", "b"])
-    chance = {bytes(int(k).to_bytes(8, "little")[1:]).rstrip(b"\0"): p for k, p in zip(models.keys, models.chances) if k >> np.uint64(8)}
+    pieces = ["ab", "ba", "aba", "b", "abbaabbaab", "baabbaabbaabba", "éa"]
+    models = PieceModels.fit({"x": ["abab ab ba"], "y": ["bbb b abbaabbaabba"]}, pieces)
+    chance = dict(zip(models.pieces.pieces, np.exp(models.chances)))
+    assert {p.encode() for p in pieces} < chance.keys() and np.sum(list(chance.values()), axis=0) == pytest.approx(1)
 
     def total(word):
-        return sum(chance.get(word[:i], 0) * total(word[i:]) for i in range(1, len(word) + 1)) if word else 1
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(chance.get(word[i:end], 0) * sums[i] for i in range(end)))
+        return sums[-1]
 
-    words, which, _ = distinct_parts(pa.array(["ABAB abbb", "a"]))
-    for word, score in zip([b"abab", b"abbb", b"a"], models.scores(words)[which]):
-        assert np.exp(score) == pytest.approx(total(word))
+    # The last two are longer than any piece and have places that no piece crosses.
+    wanted = ["abab", "abbb", "a", "abbaabba" * 5, "zéabzabaz" + "abbaab" * 3]
+    words, which, owner = distinct_words(pa.array(["ABAB abbb", "a", *wanted[3:]]))
+    assert owner.tolist() == [0, 0, 1, 2, 3]
+    for word, score in zip(wanted, models.scores(words)[which], strict=True):
+        assert np.exp(score) == pytest.approx(total(word.encode()), rel=1e-9)
+
+
+def test_very_long_words_are_read_whole():
+    import pyarrow as pa
+
+    models = PieceModels.fit({"x": ["ab ab"], "y": ["ba bb"]}, ["ab", "ba"])
+    words, which, _ = distinct_words(pa.array(["ab" * 20_000, "ab" * 10_000, "ñ" * 50_000]))
+    long, half, _ = models.scores(words)[which]
+    assert long == pytest.approx(2 * half, rel=1e-3) and long[0] > long[1]
 
 
 def test_held_out_accuracy(spark, sf001):

@@ -4,7 +4,8 @@ Each language has a probability for every piece of a public vocabulary. A word
 can be cut into pieces in many ways; the forward algorithm sums the
 probabilities of all of them, so no single cut has to be right. The models
 learn from labelled texts by expectation maximisation, with the same sums. A
-text's score multiplies those of its words, and equal words are summed once.
+text's score multiplies those of its words, and equal words are summed once. Pieces
+and words may have any length.
 """
 
 from __future__ import annotations
@@ -19,18 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.inputs import read_text_table
-from wayfare.llm.words import byte_table, find_words, segment_hashes, text_chunks
+from wayfare.llm.words import byte_table, find_words, lowered, mix, segment_hashes, text_chunks
 
 #: Labelled documents of each language that the models learn from, at most.
 MAX_LABELLED = 150
 TURNS = 3
-#: Pieces have up to seven bytes, which fit in one 64-bit key with their length. Longer words are scored in parts.
-PIECE_BYTES, PART_BYTES = 7, 24
 UNKNOWN = "und"
 
 _LETTERS = byte_table([b for b in range(128) if not chr(b).isalpha()])
-_SMALL = np.arange(256, dtype=np.uint8)
-_SMALL[ord("A"):ord("Z") + 1] += 32
 
 
 def read_pieces(model_file: str) -> list[str]:
@@ -41,101 +38,152 @@ def read_pieces(model_file: str) -> list[str]:
     return sorted({model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size()) if not model.is_byte(i)})
 
 
-def _key(piece: bytes) -> int:
-    return int.from_bytes(piece, "little") << 8 | len(piece)
+def _longer(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Keys of byte strings that are one byte longer than those of ``keys``."""
+    return mix(keys * np.uint64(257) + following + np.uint64(1))
+
+
+@dataclass
+class Letters:
+    """Distinct words, one after the other in ``data``, and where each ends."""
+
+    data: np.ndarray
+    ends: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.ends, prepend=0)
+
+
+class Pieces:
+    """A vocabulary that is searched byte by byte, as far as some piece begins that way."""
+
+    def __init__(self, pieces: list[str]):
+        self.pieces = sorted({p.encode() for p in pieces if p} | {bytes([b]) for b in range(256)})
+        number = {}
+        for i, piece in enumerate(self.pieces):
+            key = np.zeros(1, np.uint64)
+            for size, byte in enumerate(piece, 1):
+                key = _longer(key, np.uint64(byte))
+                number.setdefault(int(key[0]), -1)
+                if size == len(piece):
+                    number[int(key[0])] = i
+        self.keys = np.array(sorted(number), dtype=np.uint64)
+        self.numbers = np.array([number[int(k)] for k in self.keys])
+
+    def find(self, words: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of each piece at each place within a word."""
+        at, key, size, found = np.arange(len(words.data)), np.zeros(len(words.data), np.uint64), 0, []
+        left = np.repeat(words.ends, words.lengths) - at
+        while len(at):
+            key, size = _longer(key, words.data[at + size]), size + 1
+            place = np.searchsorted(self.keys, key).clip(max=len(self.keys) - 1)
+            known = self.keys[place] == key
+            at, key, number = at[known], key[known], self.numbers[place[known]]
+            whole = number >= 0
+            found.append((at[whole], at[whole] + size, number[whole]))
+            more = left[at] > size
+            at, key = at[more], key[more]
+        return tuple(np.concatenate(f) for f in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
+
+
+def distinct_words(texts: pa.Array) -> tuple[Letters, np.ndarray, np.ndarray]:
+    """The distinct words of the texts in lower case; which of them each word is; and the text of each word."""
+    data, starts, ends, first = find_words(texts, _LETTERS)
+    data, owner = lowered(data), np.repeat(np.arange(len(texts)), np.diff(first))
+    _, chosen, which = np.unique(segment_hashes(data.astype(np.uint64), starts, ends), return_index=True, return_inverse=True)
+    lengths = (ends - starts)[chosen]
+    upto = np.cumsum(lengths)
+    return Letters(data[np.arange(lengths.sum()) + np.repeat(starts[chosen] - upto + lengths, lengths)], upto), which, owner
+
+
+class Cuts:
+    """All ways to cut words into pieces.
+
+    Where no piece crosses from one byte to the next, every way has a cut. The
+    sums of the stretches between such places multiply, so even a very long
+    word takes few steps. A stretch of n bytes has n + 1 nodes; pieces are its edges.
+    """
+
+    def __init__(self, words: Letters, pieces: Pieces):
+        start, end, self.piece = pieces.find(words)
+        crossed = np.zeros(len(words.data) + 1, dtype=np.int64)
+        np.add.at(crossed, start + 1, 1)
+        np.subtract.at(crossed, end, 1)
+        free = np.cumsum(crossed) == 0
+        free[words.ends], free[0] = True, False
+        ends = np.flatnonzero(free)
+        lengths = np.diff(ends, prepend=0)
+        stretch = np.repeat(np.arange(len(ends)), lengths)[start]
+        self.start, self.end = start + stretch, end + stretch
+        self.last = ends + np.arange(len(ends))
+        self.first = self.last - lengths
+        self.word = np.searchsorted(words.ends, ends)
+        self.stretch = stretch
+
+    def sums(self, chances: np.ndarray, backward: bool = False) -> np.ndarray:
+        """For each node and language, the logarithm of the sum over all cuts
+        of what lies before it in its stretch, or after it."""
+        source, target, origin = (self.end, self.start, self.last) if backward else (self.start, self.end, self.first)
+        steps = np.abs(target - origin[self.stretch])
+        order = np.argsort(steps * (len(self.start) + len(self.last) + 1) + target)
+        source, target, steps, chance = source[order], target[order], steps[order], chances[self.piece[order]]
+        new = np.flatnonzero(np.diff(target, prepend=-1))
+        turns = np.flatnonzero(np.diff(steps[new], prepend=0))
+        out = np.zeros((int(self.last[-1]) + 1 if len(self.last) else 0, chances.shape[1]))
+        for a, b in zip(turns, [*turns[1:], len(new)], strict=True):
+            low, high = new[a], new[b] if b < len(new) else len(target)
+            groups = new[a:b] - low
+            values = out[source[low:high]] + chance[low:high]
+            largest = np.maximum.reduceat(values, groups)
+            values -= np.repeat(largest, np.diff(groups, append=high - low), axis=0)
+            out[target[new[a:b]]] = largest + np.log(np.add.reduceat(np.exp(values), groups))
+        return out
 
 
 @dataclass
 class PieceModels:
-    """Sorted piece keys and, for each language, the pieces' probabilities."""
+    """For each language, the logarithm of each piece's probability."""
 
     languages: list[str]
-    keys: np.ndarray
+    pieces: Pieces
     chances: np.ndarray
 
     @classmethod
     def fit(cls, texts: dict[str, list[str]], pieces: list[str], turns: int = TURNS) -> PieceModels:
-        keys = {_key(b) for p in pieces if 0 < len(b := p.encode()) <= PIECE_BYTES} | {_key(bytes([b])) for b in range(256)}
-        found = np.array(sorted(keys), dtype=np.uint64)
-        languages = sorted(texts)
-        models = cls(languages, found, np.full((len(found), len(languages)), 1 / len(found)))
-        parts = {lang: distinct_parts(pa.array(texts[lang], pa.large_string())) for lang in languages}
-        for _ in range(turns):
-            learned = [models.expected(words, np.bincount(which), i) for i, (words, which, _) in enumerate(parts.values())]
-            counts = np.stack(learned, axis=1) + 0.01
-            models = cls(languages, found, counts / counts.sum(axis=0))
-        return models
-
-    def _lookup(self, words: np.ndarray) -> list[np.ndarray]:
-        """For each length, the piece that begins at each byte of each word, or -1."""
-        out, key = [], np.zeros(words.shape, dtype=np.uint64)
-        for size in range(1, min(PIECE_BYTES, words.shape[1]) + 1):
-            key = key[:, : words.shape[1] - size + 1] | words[:, size - 1:].astype(np.uint64) << np.uint64(8 * (size - 1))
-            wanted = key << np.uint64(8) | np.uint64(size)
-            at = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
-            # Words are padded with zero bytes, which no piece may cover.
-            out.append(np.where((self.keys[at] == wanted) & (words[:, size - 1:] > 0), at, -1))
-        return out
-
-    def _sums(self, pieces: list[np.ndarray], chances: np.ndarray, width: int) -> np.ndarray:
-        """Forward sums: for each word and position, over all cuts of what is before it."""
-        sums = np.zeros((width + 1, len(pieces[0]), chances.shape[1]))
-        sums[0] = 1
-        for end in range(1, width + 1):
-            for size, found in enumerate(pieces[:end], 1):
-                rows = np.flatnonzero(found[:, end - size] >= 0)
-                sums[end, rows] += sums[end - size, rows] * chances[found[rows, end - size]]
-        return sums
-
-    def scores(self, words: np.ndarray) -> np.ndarray:
+        known, languages, learned = Pieces(pieces), sorted(texts), []
+        for language in languages:
+            words, which, _ = distinct_words(pa.array(texts[language], pa.large_string()))
+            cuts, times = Cuts(words, known), np.bincount(which, minlength=len(words.ends))
+            chances = np.full((len(known.pieces), 1), -np.log(len(known.pieces)))
+            for _ in range(turns):
+                counts = _expected(cuts, times, chances) + 0.01
+                chances = np.log(counts / counts.sum())[:, None]
+            learned.append(chances)
+        return cls(languages, known, np.concatenate(learned, axis=1))
+
+    def scores(self, words: Letters) -> np.ndarray:
         """The log-probability of each word in each language."""
-        out, lengths = np.zeros((len(words), len(self.languages))), (words > 0).sum(axis=1)
-        for width in np.unique(lengths):
-            rows = lengths == width
-            out[rows] = np.log(self._sums(self._lookup(words[rows, :width]), self.chances, width)[width] + 1e-300)
-        return out
+        if not len(words.ends):
+            return np.zeros((0, len(self.languages)))
+        cuts = Cuts(words, self.pieces)
+        return np.add.reduceat(cuts.sums(self.chances)[cuts.last], np.flatnonzero(np.diff(cuts.word, prepend=-1)))
 
-    def expected(self, words: np.ndarray, times: np.ndarray, language: int) -> np.ndarray:
-        """How often each piece occurs over all cuts of the words, by the present model of a language."""
-        counts, lengths, chances = np.zeros(len(self.keys)), (words > 0).sum(axis=1), self.chances[:, [language]]
-        for width in np.unique(lengths):
-            rows = lengths == width
-            pieces = self._lookup(words[rows, :width])
-            before = self._sums(pieces, chances, width)[:, :, 0]
-            after = np.zeros_like(before)
-            after[width] = 1
-            for start in range(width - 1, -1, -1):
-                for size, found in enumerate(pieces[: width - start], 1):
-                    at = np.flatnonzero(found[:, start] >= 0)
-                    after[start, at] += after[start + size, at] * chances[found[at, start], 0]
-            for size, found in enumerate(pieces, 1):
-                for start in range(width - size + 1):
-                    at = np.flatnonzero(found[:, start] >= 0)
-                    share = before[start, at] * chances[found[at, start], 0] * after[start + size, at] / before[width, at]
-                    counts += np.bincount(found[at, start], share * times[rows][at], len(self.keys))
-        return counts
-
-
-def distinct_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of the texts as rows of bytes; which of them each word is; and the text of each word."""
-    data, starts, ends, first = find_words(texts, _LETTERS)
-    owner, lengths = np.repeat(np.arange(len(texts)), np.diff(first)), ends - starts
-    parts = -(-lengths // PART_BYTES)
-    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(starts, parts) + within * PART_BYTES
-    ends, owner = np.minimum(np.repeat(ends, parts), starts + PART_BYTES), np.repeat(owner, parts)
-    data = _SMALL[data]
-    _, chosen, which = np.unique(segment_hashes(data.astype(np.uint64), starts, ends), return_index=True, return_inverse=True)
-    places = starts[chosen, None] + np.arange(PART_BYTES)
-    padded = np.concatenate((data, np.zeros(PART_BYTES, np.uint8)))
-    return np.where(places < ends[chosen, None], padded[places], 0), which, owner
+
+def _expected(cuts: Cuts, times: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """How often each piece occurs over all cuts of the words, by the present model of a language."""
+    if not len(cuts.last):
+        return np.zeros(len(chances))
+    before, after = cuts.sums(chances)[:, 0], cuts.sums(chances, backward=True)[:, 0]
+    share = np.exp(before[cuts.start] + chances[cuts.piece, 0] + after[cuts.end] - before[cuts.last][cuts.stretch])
+    return np.bincount(cuts.piece, share * times[cuts.word[cuts.stretch]], len(chances))
 
 
 def _predict(models: PieceModels) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             texts = batch.column("text")
-            words, which, owner = distinct_parts(texts)
+            words, which, owner = distinct_words(texts)
             scores = models.scores(words)[which]
             total = np.stack([np.bincount(owner, s, len(texts)) for s in scores.T], axis=1)
             chance = np.exp(total - total.max(axis=1, keepdims=True))
@@ -169,7 +217,7 @@ def languages(documents: DataFrame, labelled: DataFrame, vocabulary_file: str |
     known = labelled.select("doc_id", "lang", "text").dropna()
     chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_labelled).select("doc_id").distinct()
     texts: dict[str, list[str]] = {}
-    for row in known.join(chosen, "doc_id", "left_semi").select("lang", "text").toLocalIterator():
+    for row in known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)
     rows = documents.select("doc_id", "text")
     if not texts:
