@@ -1,7 +1,7 @@
 import random
 import re
 
-from wayfare.llm.near_duplicates import fewest_matches, near_duplicates
+from wayfare.llm.near_duplicates import _compared, _unsettled, _with_first, fewest_matches, near_duplicates
 
 
 def shingles(text):
@@ -45,6 +45,22 @@ def test_groups_match_brute_force(spark):
         assert got == by_brute_force(rows)
 
 
+def test_variants_of_one_text_are_not_copied_for_every_pair(spark):
+    """Made-up pages of one template, and a few that only resemble some of them."""
+    page = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*page, str(i)])) for i in range(300)]
+    rows += [(300 + i, " ".join([*page[12 * i:], *(f"{i}x{j}" for j in range(12 * i))])) for i in range(4)]
+    large = spark.createDataFrame([(i, 7, 304, 0) for i, _ in rows], "rep bigint, bucket bigint, size bigint, least bigint")
+    texts = spark.createDataFrame(rows, "rep bigint, text string")
+    first = _with_first(large, 10)
+    known = _compared(first, texts)
+    assert first.count() == 303 + 31 and known.count() >= 300
+    left = _unsettled(large, known, 10)
+    # One block with the few others meets each block of the rest once.
+    assert left.count() < 3 * len(rows)
+    assert {tuple(r) for r in near_duplicates(texts.withColumnRenamed("rep", "doc_id"), 10).collect()} == by_brute_force(rows)
+
+
 def test_missing_ids_repeated_rows_and_empty_table(spark):
     schema = "doc_id bigint, text string"
     text = "one two three four five six"

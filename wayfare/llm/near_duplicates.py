@@ -12,9 +12,11 @@ similarity of at least 0.75. The work is done in four steps:
 3. Within a bucket of candidates, signatures are compared batch after batch. A
    pair is dropped as soon as the posterior probability that its similarity
    reaches the threshold is below ``MISS_PROBABILITY``. Survivors are verified
-   on their full sets, unless verified links already connect them. A large
-   bucket is cut into a grid of blocks that separate tasks compare; pairs are
-   never written out, only the links that connect something new.
+   on their full sets, unless verified links already connect them. In a large
+   bucket, all documents are first compared with one of them. Those that this
+   connects needn't be compared with each other; the others are compared with
+   all, in a grid of blocks for separate tasks. Pairs are never written out,
+   only the links that connect something new.
 4. Connected components over the links give each class its smallest document.
 """
 
@@ -26,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.inputs import read_text_table, stored
@@ -209,14 +211,18 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, block: int =
         .groupBy("size", "members", "least")
         .agg(F.min("bucket").alias("bucket"))
     )
-    blocks = F.ceil(F.col("size") / F.lit(block))
-    placed = banded.join(buckets.select("bucket", "size"), "bucket").withColumn(
-        "own", F.pmod(F.xxhash64("rep", F.lit(1)), blocks).cast("int")
-    )
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))).select(
-        "rep", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
+    placed = stored(banded.join(buckets.select("bucket", "size", "least"), "bucket"), "buckets")
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").alias("rep"), "text")
+    whole = placed.filter(F.col("size") <= block).select("rep", "bucket", *(F.lit(0).alias(c) for c in ("own", "low", "high")))
+    large = placed.filter(F.col("size") > block)
+    if large.isEmpty():
+        return _compared(whole, texts)
+    known = stored(_compared(_with_first(large, block), texts), "first_links")
+    return _compared(whole.unionByName(_unsettled(large, known, block)), texts).unionByName(known)
+
+
+def _compared(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links within the cells (bucket, low, high). ``own`` is the block of a row: ``low`` or ``high``."""
     return (
         cells.join(texts, "rep")
         .repartition("bucket", "low", "high")
@@ -225,6 +231,37 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame, block: int =
     )
 
 
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("rep", F.lit(1)), blocks).cast("int")
+
+
+def _with_first(large: DataFrame, block: int) -> DataFrame:
+    """Cells that compare the documents of each bucket with its smallest one only."""
+    blocks = F.ceil(F.col("size") / F.lit(block)).cast("int")
+    others = large.filter("rep != least").select("rep", "bucket", _block(blocks).alias("own"), _block(blocks).alias("low"), blocks.alias("high"))
+    first = large.filter("rep = least").select(
+        "rep", "bucket", blocks.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("low"), blocks.alias("high")
+    )
+    return others.unionByName(first)
+
+
+def _unsettled(large: DataFrame, known: DataFrame, block: int) -> DataFrame:
+    """Cells for all pairs of a bucket, but for those where ``known`` links connect both to its smallest document."""
+    labels = connected_components(known).select(F.col("id").alias("rep"), "component")
+    rows = stored(large.join(labels, "rep", "left").withColumn("component", F.coalesce("component", "rep")), "large_buckets")
+    first = rows.filter("rep = least").select("bucket", F.col("component").alias("settled"))
+    rows = salted_lookup_join(rows, first, ["bucket"]).withColumn("rest", F.col("component") != F.col("settled"))
+    rows = salted_lookup_join(rows, rows.filter("rest").groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), ["bucket"])
+    # Blocks of settled documents come first, then those of the rest.
+    settled = F.ceil((F.col("size") - F.col("n")) / F.lit(block)).cast("int")
+    more = F.ceil(F.col("n") / F.lit(block)).cast("int")
+    return (
+        rows.withColumn("own", F.when(F.col("rest"), settled + _block(more)).otherwise(_block(settled)))
+        .withColumn("other", F.explode(F.sequence(F.when(F.col("rest"), F.lit(0)).otherwise(settled), settled + more - 1)))
+        .select("rep", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
 def near_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     """For each row of ``documents`` (doc_id, text; other columns are ignored):
     doc_id, n_shingles (size of its set), component_id (the smallest doc_id
