@@ -56,6 +56,12 @@ def test_sequences_hold_every_id_once(spark):
     assert packed(spark.createDataFrame([], "doc_id bigint, text string"), FILE).collect() == []
 
 
+def test_equal_rows_are_packed_in_several_groups(spark):
+    docs = spark.range(400).selectExpr("cast(null as bigint) AS doc_id", "'' AS text")
+    groups = [r.sequence_id >> 32 for r in packed(docs, FILE, group_pieces=100).collect()]
+    assert len(groups) == 400 and max(map(groups.count, groups)) < 200
+
+
 def test_very_long_white_space():
     texts = [" " * 2_000_000, "a" + "\n" * 1_500_000 + "b", "x" + " " * 5000 + "y\xa0\n" + "\t " * 900 + "\n.", "\n" * 3000 + " z", " " * 999 + "q"]
     ids = TextIds(FILE)(texts)

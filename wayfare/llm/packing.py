@@ -153,8 +153,10 @@ def packed(
         sequence, offset = first_fit_decreasing(rows["length"].to_numpy(), capacity)
         return rows.assign(sequence_id=rows["part"] * 2**32 + sequence, offset=offset).drop(columns="part")
 
+    # The place in the written file parts rows that are equal otherwise, and is the same when a task runs again.
+    spread = F.xxhash64("doc_id", "start", "ids_crc32", "_metadata.row_index")
     return (
-        pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups).cast("bigint")))
+        pieces.withColumn("part", F.pmod(spread, F.lit(groups).cast("bigint")))
         .groupBy("part")
         .applyInPandas(pack, f"{row}, sequence_id bigint, offset bigint")
     )
