@@ -29,6 +29,8 @@ def test_edits_and_likeness_match_plain_python(spark, monkeypatch):
         own, other, r = texts[i] or "", texts[after] or "", got[i]
         edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
         assert r.n_chars == len(own) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        # Digests have no sign; columns of Spark do.
+        assert {d % 2**64 for d in r.removed} == parts(own) - parts(edited) and {d % 2**64 for d in r.added} == parts(edited) - parts(own)
         assert r.near_edited == pytest.approx(near(own, edited)) and r.near_next == pytest.approx(near(own, other))
     assert got[1].fingerprint == got[4].fingerprint and got[1].near_next == 1
 

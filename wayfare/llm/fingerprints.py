@@ -62,11 +62,12 @@ def tables(digests: np.ndarray, owner: np.ndarray, n: int, cells: int = CELLS) -
     return out.reshape(3, n, cells)
 
 
-def peeled(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Digests recovered from each subtracted table, and whether they are all."""
+def peeled(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What each subtracted table gives up: the table, digest and sign (1 or -1)
+    of all that is recovered, and for each table whether that is everything."""
     _, n, cells = difference.shape
     count, total, check = difference.reshape(3, -1).copy()
-    found = np.zeros(n, dtype=np.int64)
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
     one, less = np.uint64(1), np.uint64(2**64 - 1)
     for _ in range(4 * cells):  # each turn frees at least one digest, or is the last
         at = np.flatnonzero((count == one) | (count == less))
@@ -79,29 +80,45 @@ def peeled(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owner = at // cells
         _, first = np.unique(np.stack([owner.astype(np.uint64), digests]), axis=1, return_index=True)
         owner, sign, digests = owner[first], sign[first], digests[first]
-        np.add.at(found, owner, 1)
+        found.append((owner, digests, sign))
         for to in _cells(digests, owner, cells):
             np.subtract.at(count, to, sign)
             np.subtract.at(total, to, digests * sign)
             np.subtract.at(check, to, mix(digests) * sign)
-    return found, ~(count | total | check).reshape(n, cells).any(axis=1)
+    owner, digests, sign = (np.concatenate(f) for f in zip(*found, strict=True))
+    return owner, digests, sign.view(np.int64), ~(count | total | check).reshape(n, cells).any(axis=1)
 
 
-def likeness(digests: np.ndarray, owner: np.ndarray, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The share of paragraphs that texts left[i] and right[i] have in common: 0 to 1, and 1 if neither has any."""
-    sizes = np.bincount(owner, minlength=n)
-    differ, open_pairs, cells = np.zeros(len(left), dtype=np.int64), np.arange(len(left)), CELLS
+def differences(digests: np.ndarray, owner: np.ndarray, n: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that only one of the texts left[i] and right[i] has: i, the
+    digest, and 1 or -1 for the left or right text; sorted."""
+    found, open_pairs, cells = [], np.arange(len(left)), CELLS
     while len(open_pairs):
         all_tables = tables(digests, owner, n, cells)
-        found, done = peeled(all_tables[:, left[open_pairs]] - all_tables[:, right[open_pairs]])
-        differ[open_pairs[done]] = found[done]
+        pair, alone, sign, done = peeled(all_tables[:, left[open_pairs]] - all_tables[:, right[open_pairs]])
+        whole = done[pair]
+        found.append((open_pairs[pair[whole]], alone[whole], sign[whole]))
         open_pairs, cells = open_pairs[~done], cells * 2
         if len(open_pairs):  # the larger tables are only made for texts that still need them
             needed = np.zeros(n, dtype=bool)
             needed[left[open_pairs]] = needed[right[open_pairs]] = True
             digests, owner = digests[needed[owner]], owner[needed[owner]]
+    pair, alone, sign = (np.concatenate(f) for f in zip(*found, strict=True))
+    order = np.lexsort((alone, sign, pair))
+    return pair[order], alone[order], sign[order]
+
+
+def likeness(owner: np.ndarray, pair: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of paragraphs that texts left[i] and right[i] have in common: 0 to 1, and 1 if neither has any."""
+    sizes = np.bincount(owner, minlength=int(max(left.max(), right.max())) + 1)
     total = sizes[left] + sizes[right]
-    return np.where(total > 0, 1 - differ / np.maximum(total, 1), 1.0)
+    return np.where(total > 0, 1 - np.bincount(pair, minlength=len(left)) / np.maximum(total, 1), 1.0)
+
+
+def _lists(pair: np.ndarray, digests: np.ndarray, n: int) -> pa.Array:
+    """The digests of each of the first n pairs."""
+    edges = np.searchsorted(pair, np.arange(n + 1))
+    return pa.LargeListArray.from_arrays(edges, digests[: edges[-1]].view(np.int64)).cast(pa.list_(pa.int64()))
 
 
 def encoded(table: np.ndarray) -> str:
@@ -140,14 +157,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(pairs)
         digests, owner = paragraph_digests(own + edited + after)
         at = np.arange(n)
-        near = likeness(digests, owner, 3 * n, np.concatenate((at, at)), np.concatenate((at + n, at + 2 * n)))
+        left, right = np.concatenate((at, at)), np.concatenate((at + n, at + 2 * n))
+        pair, alone, sign = differences(digests, owner, 3 * n, left, right)
+        near = likeness(owner, pair, left, right)
         prints = tables(digests, owner, 3 * n)
         columns = [
             [a[2] for a, _ in pairs], [len(t) for t in own], [hashlib.sha256(t.encode()).hexdigest() for t in edited],
             [encoded(prints[:, i]) for i in range(n)], [encoded(prints[:, i]) for i in range(n, 2 * n)], near[:n], near[n:],
+            _lists(pair[sign > 0], alone[sign > 0], n), _lists(pair[sign < 0], alone[sign < 0], n),
         ]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in columns], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+            [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "removed", "added"],
         )
 
 
@@ -157,8 +178,10 @@ def fingerprints(documents: DataFrame) -> DataFrame:
 
     The edited text has the last half of the text replaced by the beginning of
     the next document by doc_id (after the last, the first). Columns: doc_id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next (likeness to the next document). A null text is empty. Rows
+    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
+    near_next (likeness to the next document), removed and added (digests of
+    the paragraphs that only the text or only the edited text has, as signed
+    64-bit values in ascending order of the digest without sign). A null text is empty. Rows
     without a doc_id come last; rows that repeat one follow each other by text.
     An empty table gives an empty result.
     """
@@ -173,7 +196,8 @@ def fingerprints(documents: DataFrame) -> DataFrame:
         .sortWithinPartitions("stretch", "guest", "doc_id", "text")
         .mapInArrow(
             _compare,
-            "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+            "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double,"
+            " removed array<bigint>, added array<bigint>",
         )
     )
 
