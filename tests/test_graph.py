@@ -152,3 +152,13 @@ def test_core_groups(spark):
                     group[a] = group[b] = min(group[a], group[b])
         assert found == {v: (c, group.get(v)) for v, c in cores.items()}
     assert graph.core_groups(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
+
+
+def test_triangles_of_a_leader_with_many_edges(spark):
+    """Every two of 12 vertices are joined, but for a few, so leaders have more edges than one group holds."""
+    edges = {(a, b) for a in range(12) for b in range(a + 1, 12)} - {(0, 1), (2, 7), (3, 11)} | {(11, 12)}
+    near = {v: {a + b - v for a, b in edges if v in (a, b)} for v in range(13)}
+    expected = {v: (len(n), sum((a, b) in edges for a in n for b in n)) for v, n in near.items()}
+    for chunk in (2000, 2):
+        found = graph.local_clustering(spark.createDataFrame([(*e, 1) for e in edges], "src long, dst long, num long"), chunk=chunk)
+        assert {r.id: (r.degree, r.triangles) for r in found.collect()} == expected

@@ -261,7 +261,20 @@ def component_stats(components: DataFrame, undirected: DataFrame) -> DataFrame:
     return per.withColumn("avg_degree", (2 * F.col("edges") / F.col("vertices")).cast("double"))
 
 
-def local_clustering(undirected: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _forks(led: DataFrame, chunk: int) -> DataFrame:
+    """Each two edges (leader, other) with one leader, by their other ends: leader, src < dst.
+
+    The edges of a leader are dealt into groups of about ``chunk``, and each two groups meet in a task of their own.
+    """
+    groups = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("groups"))
+    dealt = led.join(groups, "leader").withColumn("own", F.pmod(F.xxhash64("other"), F.col("groups")).cast("int"))
+    met = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    left = dealt.select("leader", F.col("other").alias("src"), F.col("own").alias("row"), met.alias("column"))
+    right = dealt.select("leader", F.col("other").alias("dst"), F.col("own").alias("column"), met.alias("row"))
+    return left.join(right, ["leader", "row", "column"]).filter(F.col("src") < F.col("dst")).select("leader", "src", "dst")
+
+
+def local_clustering(undirected: DataFrame, hot_rows: int = HOT_KEY_ROWS, chunk: int = 2000) -> DataFrame:
     """Per vertex: degree, triangles and the share of its neighbour pairs that are joined.
 
     Every edge is led by the end with fewer neighbours. A vertex then leads at
@@ -277,12 +290,7 @@ def local_clustering(undirected: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> Dat
     led = written(
         ends.select(F.least("_src", "_dst")["id"].alias("leader"), F.greatest("_src", "_dst")["id"].alias("other")), "led_edges"
     )
-    forks = (
-        led.withColumnRenamed("other", "src")
-        .join(led.withColumnRenamed("other", "dst"), "leader")
-        .filter(F.col("src") < F.col("dst"))
-    )
-    corners = forks.join(undirected.select("src", "dst"), ["src", "dst"]).select(F.explode(F.array("leader", "src", "dst")).alias("id"))
+    corners = _forks(led, chunk).join(undirected.select("src", "dst"), ["src", "dst"]).select(F.explode(F.array("leader", "src", "dst")).alias("id"))
     triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
     degree, found = F.col("degree"), F.coalesce("triangles", F.lit(0).cast("bigint"))
     share = F.when(degree < 2, F.lit(0.0)).otherwise(2 * found / (degree * (degree - 1)))
