@@ -107,3 +107,20 @@ def test_split_departures_give_the_same_pairs(spark):
     plain = _salted_pairs(members, ["k"], None, chunk=100).collect()
     split = _salted_pairs(members, ["k"], None, chunk=8, hot_rows=5).collect()
     assert len(plain) == 30 * 29 // 2 + 3 and sorted(map(tuple, plain)) == sorted(map(tuple, split))
+
+
+def test_pair_members_exchange_the_tickets_only_twice(spark, sf0001, monkeypatch):
+    from wayfare.operators import cotravel as co
+    from wayfare.plans import cotravel as plans
+
+    plans_written = []
+
+    def written(df, name):
+        plans_written.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(co, "written", written)
+    for job in (plans.cotravel_pairs, plans.cotravel_pairs_as_recorded):
+        job(spark, sf0001)
+    # By passenger for the cleaning and the counts, then by the group they share.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans_written] == [2, 2]
