@@ -108,3 +108,12 @@ def test_histories_in_any_order_with_restarts(spark, sf0001, deliveries, tmp_pat
 def test_history_jobs_over_odd_tickets(spark, odd_dir):
     assert_same(splans.streaming_journeys(spark, odd_dir), odd_dir, splans.JOURNEYS_SQL)
     assert_same(splans.streaming_silent_passengers(spark, odd_dir), odd_dir, splans.SILENCES_SQL)
+
+
+def test_histories_are_worked_out_without_python(spark):
+    days = spark.sql("select 1L as id, array(date'2020-05-01', date'2020-01-01', date'2020-03-01', date'2020-03-02') as history")
+    found = Silences().derived(days)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    day = dt.date
+    # 60 days without a trip are no silence, so the one between January and March is not reported.
+    assert [tuple(r) for r in found.first().found] == [(day(2020, 5, 1), day(2020, 6, 30), None)]

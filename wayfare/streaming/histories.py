@@ -1,6 +1,6 @@
 """What follows from each passenger's whole history, kept current while ticket files arrive.
 
-A stateful operator keeps the history of every passenger in the stream's state
+A streaming aggregation keeps the history of every passenger in the stream's state
 store. When tickets of a passenger arrive, however late, it works out that
 passenger's rows again: journeys (``Journeys``) or silences (``Silences``). A
 batch thus costs as much as the histories it touches, not the whole table.
@@ -13,16 +13,14 @@ rewrites its folder, and a restart continues from the stream's checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import posixpath
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any, ClassVar
+from functools import reduce
+from operator import or_
+from typing import ClassVar
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import drop_incomplete
@@ -41,25 +39,35 @@ class Journeys:
     gap: dt.timedelta = dt.timedelta(hours=12)
     rows: ClassVar[str] = "start_ts timestamp_ntz, end_ts timestamp_ntz, dpstation string, rcstation string, trips bigint"
 
-    def remember(self, history: dict, line: Any) -> None:
-        """Keeps the first line of each date and time in a file, as cleaning does."""
-        if 0 <= line.hour <= 23:
-            key = f"{line.dpdate} {line.dptime} {line.source_file}"
-            found = [line.line_no, line.trip_date.isoformat(), line.dptime, line.dpstation, line.rcstation, line.hour]
-            history[key] = min(found, history.get(key, found))
-
-    def derive(self, history: dict) -> Iterator[tuple]:
-        journey: list = []
-        for date, _, start, end, hour in sorted({tuple(line[1:]) for line in history.values()}):
-            departs = dt.datetime.fromisoformat(date) + dt.timedelta(hours=hour)
-            if journey and departs - journey[1] < self.gap:
-                journey = [journey[0], departs, journey[2], end, journey[4] + 1]
-            else:
-                if journey:
-                    yield tuple(journey)
-                journey = [departs, departs, start, end, 1]
-        if journey:
-            yield tuple(journey)
+    def remembered(self) -> F.Column:
+        """What the history keeps of a line; nothing if it has no departure."""
+        line = F.struct("dpdate", "dptime", "source_file", "line_no", "dpstation", "rcstation", cal.departure_ts("trip_date", "hour").alias("departs"))
+        return F.when(F.col("hour").between(0, 23), line)
+
+    def derived(self, histories: DataFrame) -> DataFrame:
+        def begins(array: str, *fields: str) -> F.Column:
+            """The elements of a sorted array that differ from the one before in any of ``fields``."""
+            return F.filter(array, lambda x, i: (i == 0) | reduce(or_, [x[f] != F.get(array, i - 1)[f] for f in fields]))
+
+        trip = ("departs", "dptime", "dpstation", "rcstation")
+        # The first line of each date and time in a file is the trip, as in cleaning.
+        lines = histories.select("id", F.array_sort("history").alias("lines"))
+        kept = lines.select("id", begins("lines", "dpdate", "dptime", "source_file").alias("kept"))
+        taken = kept.select("id", F.array_sort(F.transform("kept", lambda x: F.struct(*[x[f].alias(f) for f in trip]))).alias("taken"))
+        trips = taken.select("id", begins("taken", *trip).alias("trips"))
+        rested = F.lit(self.gap)
+        places = F.transform("trips", lambda x, i: F.when((i == 0) | (x["departs"] >= F.get("trips", i - 1)["departs"] + rested), i))
+        starts = trips.select("id", "trips", F.array_compact(places).alias("starts"))
+
+        def journey(start: F.Column, i: F.Column) -> F.Column:
+            after = F.coalesce(F.get("starts", i + 1), F.size("trips"))
+            first, last = F.get("trips", start), F.get("trips", after - 1)
+            return F.struct(
+                first["departs"].alias("start_ts"), last["departs"].alias("end_ts"), first["dpstation"].alias("dpstation"),
+                last["rcstation"].alias("rcstation"), (after - start).cast("bigint").alias("trips"),
+            )
+
+        return starts.select("id", F.transform("starts", journey).alias("found"))
 
 
 @dataclass(frozen=True)
@@ -73,14 +81,17 @@ class Silences:
     days: int = 60
     rows: ClassVar[str] = "last_day date, alert_date date, back_date date"
 
-    def remember(self, history: dict, line: Any) -> None:
-        history[line.trip_date.isoformat()] = 1
+    def remembered(self) -> F.Column:
+        return F.col("trip_date")
 
-    def derive(self, history: dict) -> Iterator[tuple]:
-        days = sorted(map(dt.date.fromisoformat, history))
-        for day, following in zip(days, [*days[1:], None], strict=True):
-            if (FAR_AHEAD - day).days > self.days and (following is None or (following - day).days > self.days):
-                yield day, day + dt.timedelta(days=self.days), following
+    def derived(self, histories: DataFrame) -> DataFrame:
+        def silence(day: F.Column, i: F.Column) -> F.Column:
+            back = F.get("travelled", i + 1)
+            found = F.struct(day.alias("last_day"), F.date_add(day, self.days).alias("alert_date"), back.alias("back_date"))
+            return F.when(F.datediff(F.coalesce(back, F.lit(FAR_AHEAD)), day) > self.days, found)
+
+        travelled = histories.select("id", F.array_sort("history").alias("travelled"))
+        return travelled.select("id", F.array_compact(F.transform("travelled", silence)).alias("found"))
 
 
 @dataclass(frozen=True)
@@ -90,17 +101,6 @@ class HistoryStream:
     state_dir: str
     kind: Journeys | Silences
 
-    def _update(self, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        history = json.loads(state.get[0]) if state.exists else {}
-        for batch in batches:
-            for line in batch.itertuples(index=False):
-                self.kind.remember(history, line)
-        state.update((json.dumps(history, ensure_ascii=False),))
-        names = [column.split()[0] for column in self.kind.rows.split(", ")]
-        # The first row says that the passenger was worked out again, even if nothing is left to report.
-        found = pd.DataFrame([(None,) * len(names), *self.kind.derive(history)], columns=names, dtype=object)
-        yield found.assign(id=key[0], **{n: found[n].astype("Int64") for n in names if n == "trips"})
-
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> None:
         """Processes every ticket file now under ``source``, then stops."""
         reader = spark.readStream.schema(TICKET_SCHEMA)
@@ -110,14 +110,15 @@ class HistoryStream:
             "id", "dpdate", "dptime", "dpstation", "rcstation", "source_file", "line_no",
             cal.repaired_date("dpdate").alias("trip_date"), cal.hour_of("dptime").alias("hour"),
         )
-        rows = lines.filter("trip_date is not null").groupBy("id").applyInPandasWithState(
-            self._update, f"{self.kind.rows}, id bigint", "history string", "update", GroupStateTimeout.NoTimeout
-        )
+        # The state store keeps each passenger's set; a batch gives the whole sets of those it touched.
+        histories = lines.filter("trip_date is not null").groupBy("id").agg(F.collect_set(self.kind.remembered()).alias("history"))
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(posixpath.join(self.state_dir, "published", f"batch_id={batch_id}"))
+            # A passenger without anything to report has one empty row, which says that earlier rows no longer hold.
+            rows = self.kind.derived(batch).select("id", F.inline_outer("found"))
+            rows.write.mode("overwrite").parquet(posixpath.join(self.state_dir, "published", f"batch_id={batch_id}"))
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(publish)
+        writer = histories.writeStream.outputMode("update").foreachBatch(publish)
         writer.option("checkpointLocation", posixpath.join(self.state_dir, "_checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
     def current(self, spark: SparkSession) -> DataFrame:
