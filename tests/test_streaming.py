@@ -117,3 +117,16 @@ def test_histories_are_worked_out_without_python(spark):
     day = dt.date
     # 60 days without a trip are no silence, so the one between January and March is not reported.
     assert [tuple(r) for r in found.first().found] == [(day(2020, 5, 1), day(2020, 6, 30), None)]
+
+
+def test_histories_need_no_state_in_memory(spark, deliveries, tmp_path):
+    """Histories lie in files, so that they may outgrow the executors: the stream itself keeps no state."""
+    staged, names = deliveries
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    _arrive(staged, names[:1], inbox)
+    for kind in (Journeys(), Silences()):
+        state = tmp_path / type(kind).__name__
+        HistoryStream(str(state), kind).run(spark, str(inbox))
+        assert not (state / "_checkpoint" / "state").exists()
+        assert (state / "histories" / "batch_id=0").is_dir()

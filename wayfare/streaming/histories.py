@@ -1,13 +1,14 @@
 """What follows from each passenger's whole history, kept current while ticket files arrive.
 
-A streaming aggregation keeps the history of every passenger in the stream's state
-store. When tickets of a passenger arrive, however late, it works out that
-passenger's rows again: journeys (``Journeys``) or silences (``Silences``). A
-batch thus costs as much as the histories it touches, not the whole table.
-
-Every batch publishes the rows of the passengers it touched in a folder of its
-own, which replace what earlier batches said of them. Running a batch again
-rewrites its folder, and a restart continues from the stream's checkpoint.
+Every batch stores what its ticket lines add to the histories in a folder of its own.
+Then it works out again the rows of the passengers it touched, however late their
+tickets are: journeys (``Journeys``) or silences (``Silences``). Histories lie in
+Parquet files, so they may outgrow the memory of the executors by far. A batch scans
+them once, but sorts only those of the passengers it touched.
+
+The rows of these passengers are published in a folder of the batch too, and replace
+what earlier batches said of them. Running a batch again rewrites its folders, and a
+restart continues from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 import posixpath
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import drop_incomplete
-from wayfare.runtime import is_directory
+from wayfare.operators.joins import maybe_broadcast
+from wayfare.runtime import child_names
 from wayfare.sources.tables import TICKET_SCHEMA
 from wayfare.streaming.tickets import stream_source
 
@@ -37,37 +39,38 @@ class Journeys:
     departs less than ``gap`` after the trip before it."""
 
     gap: dt.timedelta = dt.timedelta(hours=12)
+    history: ClassVar[str] = (
+        "id bigint, dpdate int, dptime int, source_file string, line_no bigint, dpstation string, rcstation string, departs timestamp_ntz"
+    )
     rows: ClassVar[str] = "start_ts timestamp_ntz, end_ts timestamp_ntz, dpstation string, rcstation string, trips bigint"
 
-    def remembered(self) -> F.Column:
-        """What the history keeps of a line; nothing if it has no departure."""
-        line = F.struct("dpdate", "dptime", "source_file", "line_no", "dpstation", "rcstation", cal.departure_ts("trip_date", "hour").alias("departs"))
-        return F.when(F.col("hour").between(0, 23), line)
+    def remembered(self, lines: DataFrame) -> DataFrame:
+        """What the histories keep of ticket lines; nothing of those without a departure."""
+        dated = lines.filter(cal.has_departure("trip_date", "hour")).withColumn("departs", cal.departure_ts("trip_date", "hour"))
+        return dated.drop("trip_date", "hour")
 
-    def derived(self, histories: DataFrame) -> DataFrame:
-        def begins(array: str, *fields: str) -> F.Column:
-            """The elements of a sorted array that differ from the one before in any of ``fields``."""
-            return F.filter(array, lambda x, i: (i == 0) | reduce(or_, [x[f] != F.get(array, i - 1)[f] for f in fields]))
-
-        trip = ("departs", "dptime", "dpstation", "rcstation")
+    def found(self, histories: DataFrame) -> DataFrame:
         # The first line of each date and time in a file is the trip, as in cleaning.
-        lines = histories.select("id", F.array_sort("history").alias("lines"))
-        kept = lines.select("id", begins("lines", "dpdate", "dptime", "source_file").alias("kept"))
-        taken = kept.select("id", F.array_sort(F.transform("kept", lambda x: F.struct(*[x[f].alias(f) for f in trip]))).alias("taken"))
-        trips = taken.select("id", begins("taken", *trip).alias("trips"))
-        rested = F.lit(self.gap)
-        places = F.transform("trips", lambda x, i: F.when((i == 0) | (x["departs"] >= F.get("trips", i - 1)["departs"] + rested), i))
-        starts = trips.select("id", "trips", F.array_compact(places).alias("starts"))
-
-        def journey(start: F.Column, i: F.Column) -> F.Column:
-            after = F.coalesce(F.get("starts", i + 1), F.size("trips"))
-            first, last = F.get("trips", start), F.get("trips", after - 1)
-            return F.struct(
-                first["departs"].alias("start_ts"), last["departs"].alias("end_ts"), first["dpstation"].alias("dpstation"),
-                last["rcstation"].alias("rcstation"), (after - start).cast("bigint").alias("trips"),
-            )
-
-        return starts.select("id", F.transform("starts", journey).alias("found"))
+        key = Window.partitionBy("id", "dpdate", "dptime", "source_file").orderBy("line_no", "dpstation", "rcstation")
+        kept = histories.repartition("id").withColumn("line", F.row_number().over(key)).filter("line = 1")
+        # All steps from here on go through a passenger's trips in this order, so they are sorted once.
+        trip = ("departs", "dptime", "dpstation", "rcstation")
+        travelled = Window.partitionBy("id").orderBy(*trip)
+        again = reduce(and_, [F.lag(c).over(travelled) == F.col(c) for c in trip])
+        trips = kept.select("id", *trip, F.coalesce(again, F.lit(False)).alias("again")).filter("not again")
+        rested = F.col("departs") >= F.lag("departs").over(travelled) + F.lit(self.gap)
+        placed = trips.withColumns({"place": F.row_number().over(travelled), "begins": F.coalesce(rested, F.lit(True))})
+        ends = placed.withColumn("ends", F.coalesce(F.lead("begins").over(travelled), F.lit(True))).filter("begins or ends")
+
+        def of_last(column: str) -> F.Column:
+            """``column`` of the last trip of the journey that begins here."""
+            return F.when(F.col("ends"), F.col(column)).otherwise(F.lead(column).over(travelled))
+
+        closed = ends.select(
+            "id", "begins", F.col("departs").alias("start_ts"), of_last("departs").alias("end_ts"), "dpstation",
+            of_last("rcstation").alias("rcstation"), (of_last("place") - F.col("place") + 1).cast("bigint").alias("trips"),
+        )
+        return closed.filter("begins").drop("begins")
 
 
 @dataclass(frozen=True)
@@ -79,10 +82,15 @@ class Silences:
     """
 
     days: int = 60
+    history: ClassVar[str] = "id bigint, trip_date date"
     rows: ClassVar[str] = "last_day date, alert_date date, back_date date"
 
-    def remembered(self) -> F.Column:
-        return F.col("trip_date")
+    def remembered(self, lines: DataFrame) -> DataFrame:
+        return lines.filter("trip_date is not null").select("id", "trip_date")
+
+    def found(self, histories: DataFrame) -> DataFrame:
+        days = histories.groupBy("id").agg(F.collect_set("trip_date").alias("history"))
+        return self.derived(days).select("id", F.inline("found"))
 
     def derived(self, histories: DataFrame) -> DataFrame:
         def silence(day: F.Column, i: F.Column) -> F.Column:
@@ -110,25 +118,35 @@ class HistoryStream:
             "id", "dpdate", "dptime", "dpstation", "rcstation", "source_file", "line_no",
             cal.repaired_date("dpdate").alias("trip_date"), cal.hour_of("dptime").alias("hour"),
         )
-        # The state store keeps each passenger's set; a batch gives the whole sets of those it touched.
-        histories = lines.filter("trip_date is not null").groupBy("id").agg(F.collect_set(self.kind.remembered()).alias("history"))
+        stored, published = self._path("histories"), self._path("published")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            # A passenger without anything to report has one empty row, which says that earlier rows no longer hold.
-            rows = self.kind.derived(batch).select("id", F.inline_outer("found"))
-            rows.write.mode("overwrite").parquet(posixpath.join(self.state_dir, "published", f"batch_id={batch_id}"))
+            folder = f"batch_id={int(batch_id)}"
+            self.kind.remembered(batch).write.mode("overwrite").parquet(posixpath.join(stored, folder))
+            # Read in the caller's session: the stream's own plans every exchange ahead.
+            known = spark.read.schema(f"{self.kind.history}, batch_id bigint").parquet(stored).filter(F.col("batch_id") <= int(batch_id))
+            if batch_id:
+                touched = known.filter(F.col("batch_id") == int(batch_id)).select("id").distinct()
+                known = known.join(maybe_broadcast(touched), "id", "left_semi")
+            self.kind.found(known.drop("batch_id")).write.mode("overwrite").parquet(posixpath.join(published, folder))
+
+        writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", self._path("_checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
 
-        writer = histories.writeStream.outputMode("update").foreachBatch(publish)
-        writer.option("checkpointLocation", posixpath.join(self.state_dir, "_checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    def _path(self, name: str) -> str:
+        return posixpath.join(self.state_dir, name)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """What holds for every passenger after the last batch."""
-        path, schema = posixpath.join(self.state_dir, "published"), f"{self.kind.rows}, id bigint, batch_id bigint"
-        if not is_directory(spark, path):
+        schema = f"{self.kind.rows}, id bigint, batch_id bigint"
+        batches = [name for name in child_names(spark, self._path("published")) if name.startswith("batch_id=")]
+        if not batches:
             return spark.createDataFrame([], schema).drop("batch_id")
-        last = F.max("batch_id").over(Window.partitionBy("id"))
-        rows = spark.read.schema(schema).parquet(path).withColumn("last", last).filter("batch_id = last").drop("batch_id", "last")
-        return rows.dropna(subset=[self.kind.rows.split()[0]])
+        rows = spark.read.schema(schema).parquet(self._path("published"))
+        if len(batches) > 1:
+            last = F.max("batch_id").over(Window.partitionBy("id"))
+            rows = rows.withColumn("last", last).filter("batch_id = last").drop("last")
+        return rows.drop("batch_id")
 
 
 def reported_silences(silences: DataFrame, until: dt.date) -> DataFrame:
