@@ -162,3 +162,20 @@ def test_triangles_of_a_leader_with_many_edges(spark):
     for chunk in (2000, 2):
         found = graph.local_clustering(spark.createDataFrame([(*e, 1) for e in edges], "src long, dst long, num long"), chunk=chunk)
         assert {r.id: (r.degree, r.triangles) for r in found.collect()} == expected
+
+
+def test_core_rounds_go_on_without_finished_components(spark, monkeypatch):
+    """A long path needs many rounds, 30 triangles one: their edges are left out of the later rounds."""
+    path = [(i, i + 1) for i in range(12)]
+    triangles = [(a + i, a + j) for a in range(100, 400, 10) for i, j in ((0, 1), (0, 2), (1, 2))]
+    edges_written = []
+
+    def written(df, name):
+        if name == "ends":
+            edges_written.append(df.count())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(graph, "written", written)
+    cores = graph.core_numbers(spark.createDataFrame(path + triangles, "src bigint, dst bigint"))
+    assert {r.id: r.core for r in cores.collect()} == plain_cores(path + triangles)
+    assert edges_written == [2 * len(path + triangles), 2 * len(path)]
