@@ -1,6 +1,8 @@
 import os
+import re
 
 from wayfare.operators import columns, graph, routes
+from wayfare.operators.cleaning import dedupe_tickets
 from wayfare.sources.delivery import combine_sources, read_csv_inferred, read_csv_strings
 
 TRIPS = "id bigint, dpstation string, rcstation string"
@@ -36,6 +38,13 @@ def test_member_trips_and_component_routes(spark):
     assert got == [("A", "B", 2), ("B", "A", 1)]
 
 
+def test_cleaning_sorts_by_passenger_first(spark):
+    """File names begin alike, so a sort that compares them first is slow."""
+    schema = "source_file string, line_no bigint, dpdate int, dptime int, id bigint"
+    plan = dedupe_tickets(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"windowspecdefinition\(id#", plan)
+
+
 def test_graph_edges_keep_pairs_at_threshold(spark):
     pairs = spark.createDataFrame([(1, 2, 2), (1, 3, 3), (3, 1, 3)], "id1 bigint, id2 bigint, num bigint")
     assert sorted(tuple(r) for r in graph.graph_edges(pairs, 3).collect()) == [(1, 3, 3), (3, 1, 3)]

@@ -51,7 +51,8 @@ def drop_incomplete(tickets: DataFrame) -> DataFrame:
 
 
 def _first_in_file() -> F.Column:
-    w = Window.partitionBy("source_file", *TRIP_KEY).orderBy("line_no")
+    # The passenger leads the sort key: most comparisons end at it, where those of file names never would.
+    w = Window.partitionBy("id", "dptime", "dpdate", "source_file").orderBy("line_no")
     return F.row_number().over(w)
 
 
