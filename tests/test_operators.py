@@ -38,6 +38,21 @@ def test_member_trips_and_component_routes(spark):
     assert got == [("A", "B", 2), ("B", "A", 1)]
 
 
+def test_short_member_lists_leave_trips_in_place(spark):
+    """Trips are exchanged only for a member list that is too long to broadcast, with the same result."""
+    data = [(1, "A", "B"), (1, "A", "B"), (2, "B", "A"), (3, "A", "C")]
+    trips = spark.createDataFrame(data, TRIPS)
+    members = spark.createDataFrame([(1,), (2,)], "id bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        short, long = routes.member_trips(trips, members), routes.member_trips(trips, members, max_rows=1, hot_rows=1)
+        assert "BroadcastHashJoin" in short._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, short.collect())) == sorted(map(tuple, long.collect())) == data[:3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_cleaning_sorts_by_passenger_first(spark):
     """File names begin alike, so a sort that compares them first is slow."""
     schema = "source_file string, line_no bigint, dpdate int, dptime int, id bigint"

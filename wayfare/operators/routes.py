@@ -163,12 +163,18 @@ def union_directions(outbound: DataFrame, inbound: DataFrame) -> DataFrame:
     return outbound.unionByName(inbound)
 
 
-def member_trips(trips: DataFrame, members: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Trips of the passengers listed in ``members`` (an ``id`` column); a
-    frequent rider's many trips are spread by a salted semi-join."""
-    return salted_lookup_join(trips, members.select("id").distinct(), ["id"], "left_semi", hot_rows).select(
-        *trips.columns
-    )
+def member_trips(
+    trips: DataFrame, members: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Trips, or ticket lines, of the passengers listed in ``members`` (an
+    ``id`` column). With a list too long to broadcast, a frequent rider's many
+    trips are spread by a salted semi-join."""
+    ids = members.select("id").distinct()
+    if fits_broadcast(ids, max_rows):
+        found = trips.join(F.broadcast(ids), "id", "left_semi")
+    else:
+        found = salted_lookup_join(trips, ids, ["id"], "left_semi", hot_rows)
+    return found.select(*trips.columns)
 
 
 def component_routes(trips: DataFrame, members: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import cotravel, graph, passengers, routes
-from wayfare.operators.cleaning import TRIP_COLUMNS
+from wayfare.operators.cleaning import TRIP_COLUMNS, clean_trips
 from wayfare.plans.cotravel import pairs_sql
 from wayfare.plans.inputs import over_trips, trips, trips_by_passenger
 from wayfare.runtime import work_path, written
 from wayfare.sources.sinks import write_csv
-from wayfare.sources.tables import read_companion_edges
+from wayfare.sources.tables import read_companion_edges, read_tickets
 
 
 def _cotravel_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +83,9 @@ def largest_component_members(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Both the graph and the result read the trips: clean them once.
-    cleaned = written(trips(spark, data_dir), "trips")
-    edges = graph.undirected_edges(cotravel.cotravel_edges(cleaned.repartition("id"), 3))
-    return routes.member_trips(cleaned, graph.largest_component_members(graph.connected_components(edges)))
+    members = written(graph.largest_component_members(cotravel_components(spark, data_dir)), "members")
+    # A ticket line repeats only lines of its own passenger, so the members' lines can be cleaned alone.
+    return clean_trips(routes.member_trips(read_tickets(spark, data_dir), members))
 
 
 def largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
