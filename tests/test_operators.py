@@ -53,6 +53,17 @@ def test_short_member_lists_leave_trips_in_place(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_routes_by_component_drop_repeated_lines(spark):
+    """Delivered lines are cleaned on the way: of two lines with one date, time and passenger the first counts."""
+    schema = "source_file string, line_no bigint, dpdate int, dptime int, id bigint, dpstation string, rcstation string"
+    day = 20200301
+    lines = [("f", 2, day, 80000, 1, "A", "C"), ("f", 1, day, 80000, 1, "A", "B"), ("g", 1, day, 80000, 1, "A", "B"),
+             ("f", 3, day, 90000, 2, None, "B"), ("f", 4, day, 90000, 3, "A", "B")]
+    components = spark.createDataFrame([(1, 1), (2, 1)], "id bigint, component bigint")
+    found = routes.routes_by_component(spark.createDataFrame(lines, schema), components)
+    assert [tuple(r) for r in found.collect()] == [(1, "A", "B", 2)]
+
+
 def test_cleaning_sorts_by_passenger_first(spark):
     """File names begin alike, so a sort that compares them first is slow."""
     schema = "source_file string, line_no bigint, dpdate int, dptime int, id bigint"

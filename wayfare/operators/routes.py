@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.names import STATION_SUFFIX
-from wayfare.operators.cleaning import TRIP_COLUMNS
+from wayfare.operators.cleaning import REQUIRED_FIELDS, TRIP_COLUMNS, dedupe_tickets, drop_incomplete
 from wayfare.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, fits_broadcast, salted_lookup_join
 from wayfare.operators.ranking import top_n
 
@@ -216,10 +216,12 @@ def province_trips(trips: DataFrame, stations: DataFrame, province: str = DEFAUL
     return attach_stations(first, stations).select(*PROVINCE_TRIP_COLUMNS)
 
 
-def routes_by_component(trips: DataFrame, components: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Route counts over the trips of each component's members (id, component)."""
-    ridden = trips.select("id", "dpstation", "rcstation")
-    placed = salted_lookup_join(ridden, components.select("id", "component"), ["id"], "inner", hot_rows)
+def routes_by_component(tickets: DataFrame, components: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Route counts over the trips of each component's members (id, component),
+    from ticket lines as delivered: the join brings each passenger's lines
+    together, so repeated lines are dropped after it without another exchange."""
+    lines = drop_incomplete(tickets).select("source_file", "line_no", *REQUIRED_FIELDS)
+    placed = dedupe_tickets(salted_lookup_join(lines, components.select("id", "component"), ["id"], "inner", hot_rows))
     return placed.groupBy("component", "dpstation", "rcstation").agg(F.count(F.lit(1)).alias("num"))
 
 

@@ -99,11 +99,10 @@ def largest_component_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_routes(spark: SparkSession, data_dir: str, component: int | None = None) -> DataFrame:
     """Route counts over the trips of each co-travel component's passengers,
     or of the one labelled ``component``."""
-    cleaned = written(trips(spark, data_dir), "trips")
-    found = graph.connected_components(graph.undirected_edges(cotravel.cotravel_edges(cleaned.repartition("id"), 3)))
+    found = cotravel_components(spark, data_dir)
     if component is not None:
         found = found.filter(F.col("component") == component)
-    return routes.routes_by_component(cleaned, found)
+    return routes.routes_by_component(read_tickets(spark, data_dir), found)
 
 
 def companion_core_groups(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
