@@ -157,5 +157,47 @@ def test_pair_members_exchange_the_tickets_only_twice(spark, sf0001, monkeypatch
     monkeypatch.setattr(co, "written", written)
     for job in (plans.cotravel_pairs, plans.cotravel_pairs_as_recorded):
         job(spark, sf0001)
-    # By passenger for the cleaning and the counts, then by the group they share.
+    # Once for the cleaning, and once more for the counts or the group they share.
     assert [plan.count("Exchange hashpartitioning") for plan in plans_written] == [2, 2]
+
+
+def test_companion_pairs_exchange_station_names_once(spark, sf0001, monkeypatch):
+    from wayfare.operators import cotravel as co
+    from wayfare.plans import cotravel as plans
+
+    found = []
+
+    def written(df, name):
+        found.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(co, "written", written)
+    plans.cotravel_pairs(spark, sf0001)
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\)", found[0])
+    # Listed from the last exchange to the first; the last has numbers only.
+    assert keys == ["id", "departure_ts"]
+
+
+def test_departures_keep_the_first_of_repeated_lines(spark):
+    from wayfare.operators import cotravel as co
+
+    schema = "source_file string, line_no bigint, dpdate int, dptime int, id bigint, dpstation string, rcstation string"
+    # Made up: line 2 repeats line 1 with another station, day 0 of March is 29 February, and the last lines have no departure.
+    lines = [
+        ("f", 2, 20200229, 80000, 1, "A", "C"), ("f", 1, 20200229, 80000, 1, "A", "B"), ("g", 1, 20200300, 81500, 2, "A", "B"),
+        ("f", 3, 20200229, 80000, 3, "A", "C"), ("f", 4, 20201301, 80000, 1, "A", "B"), ("g", 2, 20201301, 80000, 2, "A", "B"),
+        ("f", 5, 20200229, 240000, 1, "A", "B"), ("f", 6, 20200229, 80000, None, "A", "B"),
+    ]
+    found = co.passengers_of_departures(spark.createDataFrame(lines, schema))
+    assert sorted((r["id"], r["dpstation"], r["rcstation"], str(r["departure_ts"])) for r in found.collect()) == [
+        (1, "A", "B", "2020-02-29 08:00:00"), (2, "A", "B", "2020-02-29 08:00:00"), (3, "A", "C", "2020-02-29 08:00:00")
+    ]
+    assert sorted(map(tuple, co.cotravel_pairs(found, 1).collect())) == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_members_of_too_few_shared_groups_are_left_out(spark):
+    from wayfare.operators.cotravel import _salted_pairs
+
+    # Passenger 3 is in two groups, but alone in one of them.
+    members = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 3)], "k int, id bigint")
+    assert sorted(map(tuple, _salted_pairs(members, ["k"], None, chunk=100, min_groups=2).collect())) == [(1, 2, 1), (1, 2, 1)]

@@ -50,16 +50,17 @@ def drop_incomplete(tickets: DataFrame) -> DataFrame:
     return tickets.filter(is_complete())
 
 
-def _first_in_file() -> F.Column:
+def _first_in_file(*implied: str) -> F.Column:
     # The passenger leads the sort key: most comparisons end at it, where those of file names never would.
-    w = Window.partitionBy("id", "dptime", "dpdate", "source_file").orderBy("line_no")
+    w = Window.partitionBy("id", "dptime", "dpdate", "source_file", *implied).orderBy("line_no")
     return F.row_number().over(w)
 
 
-def dedupe_tickets(complete: DataFrame) -> DataFrame:
+def dedupe_tickets(complete: DataFrame, *implied: str) -> DataFrame:
     """Keep, per file and ``(dpdate, dptime, id)``, the line with the smallest
-    line number; copies in other files stay."""
-    return complete.withColumn("_rn", _first_in_file()).filter("_rn = 1").drop("_rn")
+    line number; copies in other files stay. ``implied`` names columns that
+    follow from that key: lines partitioned by one of them are not exchanged."""
+    return complete.withColumn("_rn", _first_in_file(*implied)).filter("_rn = 1").drop("_rn")
 
 
 def add_calendar(trips: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ meets in exactly one (bucket of the smaller side, bucket of the larger side)
 cell of a B x B grid, so the work of one hot departure spreads over B^2 tasks
 while small departures (B = 1) join as they are. Pairs are counted with a
 partial aggregation, thresholded, and only then mirrored.
+
+Repeated ticket lines and the passengers of a departure both share a date and
+hour. Tickets partitioned by that alone are therefore exchanged once for both;
+later steps only exchange the number of a departure and the passenger.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions import calendar as cal
-from wayfare.operators.cleaning import TRIP_COLUMNS
+from wayfare.operators.cleaning import TRIP_COLUMNS, dedupe_tickets, drop_incomplete
 from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import global_rank, top_n
 from wayfare.runtime import written
@@ -39,6 +43,19 @@ def with_departure(trips: DataFrame) -> DataFrame:
     )
 
 
+def _by_time(dated: DataFrame) -> DataFrame:
+    return dated.repartition("departure_ts")
+
+
+def passengers_of_departures(tickets: DataFrame) -> DataFrame:
+    """The departure and passenger of each clean trip that has a departure, from
+    ticket lines as delivered. Those of one date and hour are in one partition."""
+    lines = drop_incomplete(tickets).withColumns({"trip_date": cal.repaired_date("dpdate"), "hour": cal.hour_of("dptime")})
+    # Lines that repeat each other have one date and time, so those without a departure can go first.
+    kept = dedupe_tickets(_by_time(with_departure(lines)), "departure_ts")
+    return kept.select(*DEPARTURE_KEY, "id")
+
+
 def departure_loads(trips: DataFrame) -> DataFrame:
     """Trip rows per departure."""
     return with_departure(trips).groupBy(*DEPARTURE_KEY).agg(F.count(F.lit(1)).alias("num"))
@@ -67,7 +84,7 @@ def coded_trips(trips: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
 
 def _salted_pairs(
     members: DataFrame, key: list[str], weight: str | None, chunk: int, hot_rows: int = HOT_KEY_ROWS,
-    lead: str | None = None,
+    lead: str | None = None, min_groups: int = 1,
 ) -> DataFrame:
     """Unordered pairs (id1 < id2) of members sharing a group of ``key``.
 
@@ -76,6 +93,7 @@ def _salted_pairs(
     weights (1 without weights). Only when some group exceeds ``chunk`` (or
     ``hot_rows``) are groups split into bucket grids.
     ``lead`` names a boolean column that at least one of a pair must have set.
+    Members who share fewer than ``min_groups`` groups with anyone are left out.
     """
     chunk = min(chunk, hot_rows)
     group = Window.partitionBy(*key)
@@ -83,7 +101,11 @@ def _salted_pairs(
     # number of their group, which is much shorter than its station names.
     shared = members.withColumn("_size", F.count(F.lit(1)).over(group)).filter(F.col("_size") > 1)
     numbered = shared.withColumn("_row", F.monotonically_increasing_id()).withColumn("_group", F.min("_row").over(group))
-    sized = written(numbered.select("_group", "_size", "id", *[c for c in (weight, lead) if c]), "members")
+    narrow = numbered.select("_group", "_size", "id", *[c for c in (weight, lead) if c])
+    if min_groups > 1:
+        groups = F.count(F.lit(1)).over(Window.partitionBy("id"))
+        narrow = narrow.withColumn("_groups", groups).filter(F.col("_groups") >= min_groups).drop("_groups")
+    sized = written(narrow, "members")
     largest = sized.agg(F.max("_size")).first()[0] or 0
     w1 = [F.col(weight).alias("w1")] if weight else []
     w2 = [F.col(weight).alias("w2")] if weight else []
@@ -128,14 +150,13 @@ def cotravel_pairs(
 ) -> DataFrame:
     """Ordered pairs of different passengers with ``num``, the number of
     distinct departures both hold a ticket on, for num >= min_shared. Both
-    orders appear with equal num. Trips that come with each passenger's in one
-    partition are exchanged once less."""
-    members = with_departure(trips).select(*DEPARTURE_KEY, "id").distinct()
-    if min_shared > 1:
-        # A passenger on fewer departures than min_shared cannot reach it.
-        departures = F.count(F.lit(1)).over(Window.partitionBy("id"))
-        members = members.withColumn("_departures", departures).filter(F.col("_departures") >= min_shared)
-    pairs = _salted_pairs(members, list(DEPARTURE_KEY), None, chunk, hot_rows)
+    orders appear with equal num. ``trips`` may also be the rows of
+    ``passengers_of_departures``, which are not exchanged again."""
+    if "departure_ts" not in trips.columns:
+        trips = _by_time(with_departure(trips).select(*DEPARTURE_KEY, "id"))
+    members = trips.select(*DEPARTURE_KEY, "id").distinct()
+    # A passenger who shares fewer departures than min_shared cannot reach it with anyone.
+    pairs = _salted_pairs(members, list(DEPARTURE_KEY), None, chunk, hot_rows, min_groups=min_shared)
     counted = pairs.groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("num")).filter(F.col("num") >= min_shared)
     return _mirror(counted)
 

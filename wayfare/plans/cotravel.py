@@ -10,7 +10,7 @@ from wayfare.plans.inputs import over_trips, trips, trips_by_passenger
 from wayfare.plans.reports import PROVINCE_TRIPS_STEPS
 from wayfare.runtime import work_path, written
 from wayfare.sources.sinks import write_csv
-from wayfare.sources.tables import read_stations
+from wayfare.sources.tables import read_stations, read_tickets
 
 
 def departure_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def coded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cotravel_pairs(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
-    return ops.cotravel_pairs(trips_by_passenger(spark, data_dir), min_shared)
+    return ops.cotravel_pairs(ops.passengers_of_departures(read_tickets(spark, data_dir)), min_shared)
 
 
 def cotravel_pairs_by_province(
@@ -54,7 +54,7 @@ def top_pairs(spark: SparkSession, data_dir: str, n: int | None = 20) -> DataFra
 
 
 def cotravel_edges(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    return ops.cotravel_edges(trips_by_passenger(spark, data_dir), min_shared)
+    return ops.cotravel_edges(ops.passengers_of_departures(read_tickets(spark, data_dir)), min_shared)
 
 
 # ---------------------------------------------------------------------------

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TRIP_COLUMNS, clean_trips
-from wayfare.plans.cotravel import pairs_sql
-from wayfare.plans.inputs import over_trips, trips, trips_by_passenger
+from wayfare.plans.cotravel import cotravel_edges, pairs_sql
+from wayfare.plans.inputs import over_trips, trips
 from wayfare.runtime import work_path, written
 from wayfare.sources.sinks import write_csv
 from wayfare.sources.tables import read_companion_edges, read_tickets
@@ -18,7 +18,7 @@ from wayfare.sources.tables import read_companion_edges, read_tickets
 
 def _cotravel_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-travel graph; write it before reading it twice."""
-    return graph.undirected_edges(cotravel.cotravel_edges(trips_by_passenger(spark, data_dir), 3))
+    return graph.undirected_edges(cotravel_edges(spark, data_dir, 3))
 
 
 def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
