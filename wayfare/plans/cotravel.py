@@ -39,7 +39,8 @@ def cotravel_pairs_by_province(
 ) -> DataFrame:
     """Companion pairs over the trips that leave or enter ``province``, also
     written to ``out_dir`` (by default in the shared work folder) as CSV with a header."""
-    extract = routes.trips_touching(trips_by_passenger(spark, data_dir), read_stations(spark, data_dir), province)
+    travelled = ops.passengers_of_departures(read_tickets(spark, data_dir))
+    extract = routes.trips_touching(travelled, read_stations(spark, data_dir), province)
     pairs = written(ops.cotravel_pairs(extract, min_shared), "province_pairs")
     write_csv(pairs, out_dir or work_path(spark, "cotravel_pairs_by_province"))
     return pairs
