@@ -178,6 +178,30 @@ def test_companion_pairs_exchange_station_names_once(spark, sf0001, monkeypatch)
     assert keys == ["id", "departure_ts"]
 
 
+def test_companion_steps_keep_their_number_of_partitions(spark, sf0001):
+    from wayfare.plans import cotravel as plans
+
+    job = plans.cotravel_pairs(spark, sf0001)
+    joined = job._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    # Merged by their compressed size, partitions would outgrow a task's memory when sorted.
+    assert re.findall(r"RepartitionByExpression \[(\w+)#\d+L?\], (\d+)", joined) == [("_group", "8")] * 2
+
+
+def test_tickets_are_exchanged_into_a_stated_number_of_partitions(spark, sf0001, monkeypatch):
+    from wayfare.operators import cotravel as co
+    from wayfare.plans import cotravel as plans
+
+    found = []
+
+    def written(df, name):
+        found.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(co, "written", written)
+    plans.cotravel_pairs(spark, sf0001)
+    assert re.findall(r"Exchange hashpartitioning\(.*?\), (\w+)", found[0]) == ["REPARTITION_BY_NUM"] * 2
+
+
 def test_departures_keep_the_first_of_repeated_lines(spark):
     from wayfare.operators import cotravel as co
 

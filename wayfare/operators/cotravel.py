@@ -27,7 +27,7 @@ from wayfare.functions import calendar as cal
 from wayfare.operators.cleaning import TRIP_COLUMNS, dedupe_tickets, drop_incomplete
 from wayfare.operators.joins import HOT_KEY_ROWS, salted_lookup_join
 from wayfare.operators.ranking import global_rank, top_n
-from wayfare.runtime import written
+from wayfare.runtime import partitioned, written
 
 DEPARTURE_KEY = ("dpstation", "rcstation", "departure_ts")
 SLOT_KEY = ("dpstation", "rcstation", "hour")
@@ -44,7 +44,7 @@ def with_departure(trips: DataFrame) -> DataFrame:
 
 
 def _by_time(dated: DataFrame) -> DataFrame:
-    return dated.repartition("departure_ts")
+    return partitioned(dated, "departure_ts")
 
 
 def passengers_of_departures(tickets: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _salted_pairs(
     narrow = numbered.select("_group", "_size", "id", *[c for c in (weight, lead) if c])
     if min_groups > 1:
         groups = F.count(F.lit(1)).over(Window.partitionBy("id"))
-        narrow = narrow.withColumn("_groups", groups).filter(F.col("_groups") >= min_groups).drop("_groups")
+        narrow = partitioned(narrow, "id").withColumn("_groups", groups).filter(F.col("_groups") >= min_groups).drop("_groups")
     sized = written(narrow, "members")
     largest = sized.agg(F.max("_size")).first()[0] or 0
     w1 = [F.col(weight).alias("w1")] if weight else []
@@ -115,14 +115,15 @@ def _salted_pairs(
         # No group needs splitting: a plain self-join on the group.
         left = (sized.filter(lead) if lead else sized).select("_group", F.col("id").alias("id1"), *w1)
         right = sized.select("_group", F.col("id").alias("id2"), *w2)
-        joined = left.join(right, "_group")
+        cell = ["_group"]
     else:
         nb = F.ceil(F.col("_size") / F.lit(chunk)).cast("int")
         tagged = sized.withColumn("_nb", nb).withColumn("_b", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
         cells = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
         left = (tagged.filter(lead) if lead else tagged).select("_group", F.col("_b").alias("_bl"), cells.alias("_br"), F.col("id").alias("id1"), *w1)
         right = tagged.select("_group", cells.alias("_bl"), F.col("_b").alias("_br"), F.col("id").alias("id2"), *w2)
-        joined = left.join(right, ["_group", "_bl", "_br"])
+        cell = ["_group", "_bl", "_br"]
+    joined = partitioned(left, *cell).join(partitioned(right, *cell), cell)
     prod = (F.col("w1") * F.col("w2")) if weight else F.lit(1)
     once = F.col("id1") < F.col("id2")
     if lead:

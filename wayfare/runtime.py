@@ -60,6 +60,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` exchanged by ``keys`` into as many partitions as the session sets.
+
+    For rows that are sorted or counted next. Adaptive execution merges the
+    partitions of its own exchanges by their compressed size, and such rows can take
+    ten times that in memory, so tasks on a large table spill. A stated number is kept.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
