@@ -11,7 +11,7 @@ from wayfare.operators import cotravel, graph, passengers, routes
 from wayfare.operators.cleaning import TRIP_COLUMNS, clean_trips
 from wayfare.plans.cotravel import cotravel_edges, pairs_sql
 from wayfare.plans.inputs import over_trips, trips
-from wayfare.runtime import work_path, written
+from wayfare.runtime import partitioned, work_path, written
 from wayfare.sources.sinks import write_csv
 from wayfare.sources.tables import read_companion_edges, read_tickets
 
@@ -85,7 +85,8 @@ def largest_component_members(spark: SparkSession, data_dir: str, out_dir: str |
 def _largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     members = written(graph.largest_component_members(cotravel_components(spark, data_dir)), "members")
     # A ticket line repeats only lines of its own passenger, so the members' lines can be cleaned alone.
-    return clean_trips(routes.member_trips(read_tickets(spark, data_dir), members))
+    lines = routes.member_trips(read_tickets(spark, data_dir), members)
+    return clean_trips(partitioned(lines, "id", "dptime", "dpdate"))
 
 
 def largest_component_trips(spark: SparkSession, data_dir: str) -> DataFrame:
